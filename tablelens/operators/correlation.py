@@ -1,59 +1,72 @@
 """Pearson correlation matrices with pairwise deletion of missing values.
 
-For every pair of columns the correlation uses only the rows where both are present. The
-rows are first grouped by their pattern of missing values (a bitmask): within one pattern
-every column is either always present or always missing, so one pass of k + k(k+1)/2 sums
-per pattern carries everything, instead of six sums per pair. Each column is shifted by
-its overall mean before the products are summed, which keeps the centred sums of squares
-well conditioned. A pair whose values are constant over its rows, or with fewer than two
-rows, gets a NULL correlation.
+For every pair of columns the correlation uses only the rows where both are present. Each
+task turns its Arrow batches into pairwise moment matrices with a few matrix products
+(counts, sums, sums of squares and cross products, minima and maxima over the rows where both
+columns are present), so a task emits one row per column pair however many rows it holds.
+Spark then adds the partial moments up per pair. Columns are shifted by their overall means
+first, which keeps the centred sums of squares well conditioned. A pair whose values are
+constant over its rows, or with fewer than two rows, gets a NULL correlation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOMENTS_SCHEMA = (
+    "i int, j int, n bigint, sx double, sy double, sxx double, syy double, sxy double, "
+    "lox double, hix double, loy double, hiy double")
+
+
+def _pair_moments(k: int, shifts: np.ndarray):
+    iu, ju = np.triu_indices(k)
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - shifts
+            present = ~np.isnan(x)
+            p = present.astype("float64")
+            xz = np.where(present, x, 0.0)
+            n = p.T @ p
+            s = xz.T @ p              # s[a, b]: sum of column a over rows where a and b present
+            ss = (xz * xz).T @ p
+            sxy = xz.T @ xz
+            lo = np.empty((k, k))
+            hi = np.empty((k, k))
+            for b in range(k):
+                rows = present & present[:, [b]]
+                lo[:, b] = np.where(rows, x, np.inf).min(axis=0)
+                hi[:, b] = np.where(rows, x, -np.inf).max(axis=0)
+            yield pd.DataFrame({
+                "i": iu.astype("int32"), "j": ju.astype("int32"),
+                "n": n[iu, ju].astype("int64"),
+                "sx": s[iu, ju], "sy": s[ju, iu], "sxx": ss[iu, ju], "syy": ss[ju, iu],
+                "sxy": sxy[iu, ju],
+                "lox": lo[iu, ju], "hix": hi[iu, ju], "loy": lo[ju, iu], "hiy": hi[ju, iu],
+            })
+
+    return moments
+
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long-form matrix: one row per ordered pair (col_x, col_y), diagonal included, with n,
     the rows where both are present, and r. Symmetric by construction."""
     cols = list(columns)
     k = len(cols)
-    if k > 62:
-        raise ValueError("at most 62 columns fit the missing-value bitmask")
-    x = [F.col(f"`{c}`").cast("double") for c in cols]
-    means = df.agg(F.array(*[F.avg(e) for e in x]).alias("m")).scalar()
-    shifted = [(x[i] - F.coalesce(means[i], F.lit(0.0))).alias(f"__x{i}") for i in range(k)]
-    mask = sum((F.when(x[i].isNull(), F.lit(0)).otherwise(F.lit(1 << i)) for i in range(1, k)),
-               F.when(x[0].isNull(), F.lit(0)).otherwise(F.lit(1))).cast("bigint")
-    base = df.select(mask.alias("__mask"), *shifted)
-    xs = [F.col(f"__x{i}") for i in range(k)]
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    aggs = [F.count(F.lit(1)).alias("cnt")]
-    aggs += [F.sum(xs[i]).alias(f"s{i}") for i in range(k)]
-    aggs += [F.min(xs[i]).alias(f"lo{i}") for i in range(k)]
-    aggs += [F.max(xs[i]).alias(f"hi{i}") for i in range(k)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i, j in pairs]
-    per_mask = base.groupBy("__mask").agg(*aggs)
-
-    # One row per (pattern, pair) over the small per-pattern table; keep the pairs present
-    # in the pattern and add them up.
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
-                 F.col(f"p{i}_{i}").alias("sxx"), F.col(f"p{j}_{j}").alias("syy"),
-                 F.col(f"p{i}_{j}").alias("sxy"),
-                 F.col(f"lo{i}").alias("lox"), F.col(f"hi{i}").alias("hix"),
-                 F.col(f"lo{j}").alias("loy"), F.col(f"hi{j}").alias("hiy"))
-        for i, j in pairs])
-    exploded = per_mask.select("__mask", "cnt", F.inline(entries))
-    present = exploded.where(
-        "shiftright(__mask, i) % 2 = 1 AND shiftright(__mask, j) % 2 = 1")
-    sums = present.groupBy("i", "j").agg(
-        F.sum("cnt").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+    x = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    # k means, one small aggregate; they only shift the data and do not change r.
+    row = x.agg(*[F.avg(f"c{i}") for i in range(k)]).first()
+    shifts = np.array([0.0 if v is None else float(v) for v in row], dtype="float64")
+    partial = x.mapInPandas(_pair_moments(k, shifts), _MOMENTS_SCHEMA)
+    sums = partial.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
         F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"),
         F.min("lox").alias("lox"), F.max("hix").alias("hix"),
         F.min("loy").alias("loy"), F.max("hiy").alias("hiy"))
@@ -61,20 +74,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    constant = (F.col("lox") == F.col("hix")) | (F.col("loy") == F.col("hiy"))
+    constant = (F.col("lox") >= F.col("hix")) | (F.col("loy") >= F.col("hiy"))
     raw = cxy / F.sqrt(cxx * cyy)
     r = F.when((F.col("n") >= 2) & ~constant & (cxx > 0) & (cyy > 0),
                F.when(F.col("i") == F.col("j"), F.lit(1.0))
                .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw))))
-    upper = sums.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"),
-                        F.col("n").cast("bigint").alias("n"), r.alias("r"))
-    names = F.array(*[F.lit(c) for c in cols])
+    upper = sums.select("i", "j", F.col("n").cast("bigint").alias("n"), r.alias("r"))
     lower = upper.where(F.col("i") != F.col("j")).select(
         F.col("j").alias("i"), F.col("i").alias("j"), "n", "r")
     full = upper.unionByName(lower)
     # Every ordered pair gets a row; pairs never present together have n = 0.
     grid = df.sparkSession.createDataFrame(
         [(i, j) for i in range(k) for j in range(k)], "i int, j int")
+    names = F.array(*[F.lit(c) for c in cols])
     out = grid.join(full, ["i", "j"], "left")
     return out.select(names[F.col("i")].alias("col_x"), names[F.col("j")].alias("col_y"),
                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "r")

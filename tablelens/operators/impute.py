@@ -26,19 +26,23 @@ def _sort_key(value: str) -> F.Column:
     return F.struct(F.coalesce(F.col(value), F.lit(MISSING_LABEL)), F.col(value).isNotNull())
 
 
-def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per (group, value) with its row count ``n``; NULL is a value."""
-    return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+def value_counts(df: DataFrame, by: Sequence[str], value: str,
+                 weight: str | None = None) -> DataFrame:
+    """One row per (group, value) with its row count ``n`` (or summed ``weight``); NULL is a
+    value."""
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return df.groupBy(*by, value).agg(n.alias("n"))
 
 
 def group_mode(df: DataFrame, by: Sequence[str], value: str, missing_votes: bool = True,
-               mode_col: str = "mode", count_col: str = "mode_count") -> DataFrame:
+               mode_col: str = "mode", count_col: str = "mode_count",
+               weight: str | None = None) -> DataFrame:
     """One row per group: the modal value and its count.
 
-    With ``missing_votes`` off only known values compete (the mode is NULL, count 0, when a
-    group has none).
+    With ``missing_votes`` off only known values compete (a group with none has no row).
+    ``weight`` names a column holding how many rows each input row stands for.
     """
-    counts = value_counts(df, by, value)
+    counts = value_counts(df, by, value, weight)
     if not missing_votes:
         counts = counts.where(F.col(value).isNotNull())
     best = F.min_by(F.struct(F.col(value).alias("v"), F.col("n").alias("c")),
@@ -68,14 +72,14 @@ def group_modes(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, value: str, by: Sequence[str], missing_votes: bool = True,
-                keep_original: str | None = None) -> DataFrame:
+                keep_original: str | None = None, weight: str | None = None) -> DataFrame:
     """Fill missing ``value`` with the mode of its group; present values never change.
 
     ``keep_original`` names a column that receives the value before filling. The per-group
     mode table is joined back null-safely (rows with a missing group key form one group).
     """
-    modes = group_mode(df, by, value, missing_votes=missing_votes,
-                       mode_col="__mode", count_col="__mode_count").drop("__mode_count")
+    modes = group_mode(df, by, value, missing_votes=missing_votes, mode_col="__mode",
+                       count_col="__mode_count", weight=weight).drop("__mode_count")
     out = df
     if keep_original:
         out = out.withColumn(keep_original, F.col(value))

@@ -59,6 +59,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a stored table.
+
+    The stream source needs a folder or a glob; a one-character class turns the stored
+    table's path into a glob that matches exactly that table, whether it is one file or a
+    folder of appended files.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -43,29 +43,40 @@ def _unquote(tok: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
+def _not_matching(c: Column, pattern: str, kind: str) -> Column:
+    """True when a present field fails the pattern or does not fit the type."""
+    return F.coalesce(c.isNotNull() & (~c.rlike(pattern) | c.try_cast(kind).isNull()),
+                      F.lit(False))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge every data line: columns file_name, line_no, line, reason (NULL when accepted)
     and the 22 typed catalogue fields (NULL when rejected). Header and blank lines are dropped.
+
+    The work is split into projections (tokens, unquoted fields, verdict, typed fields) so
+    each stays small enough for whole-stage code generation.
     """
     data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike("^ *$"))
     well_formed = F.col("line").rlike(_LINE)
     tokens = F.when(well_formed, F.regexp_extract_all(F.col("line"), F.lit(_TOKEN), 1))
     staged = data.select("file_name", "line_no", "line", well_formed.alias("__ok"),
                          tokens.alias("__tok"))
-    n_fields = F.size("__tok")
-    fields = {name: _unquote(F.col("__tok")[i]) for i, (name, _) in enumerate(MOVIES_FIELDS)}
-    bad_whole = [F.coalesce(~fields[c].rlike(_WHOLE) | fields[c].try_cast("bigint").isNull(),
-                            F.lit(False)) for c in WHOLE_FIELDS]
-    bad_decimal = [F.coalesce(~fields[c].rlike(_DECIMAL) | fields[c].try_cast("double").isNull(),
-                              F.lit(False)) for c in DECIMAL_FIELDS]
+    names = [name for name, _ in MOVIES_FIELDS]
+    unquoted = staged.select("file_name", "line_no", "line", "__ok",
+                             F.size("__tok").alias("__n"),
+                             *[_unquote(F.get(F.col("__tok"), i)).alias(f"__f{i}")
+                               for i in range(len(names))])
+    field = {name: F.col(f"__f{i}") for i, name in enumerate(names)}
+    bad_whole = F.greatest(*[_not_matching(field[c], _WHOLE, "bigint") for c in WHOLE_FIELDS])
+    bad_decimal = F.greatest(*[_not_matching(field[c], _DECIMAL, "double") for c in DECIMAL_FIELDS])
     reason = (F.when(~F.col("__ok"), F.lit("misplaced or missing quote"))
-              .when(n_fields != EXPECTED_FIELDS,
-                    F.concat(F.lit("expected 22 fields, found "), n_fields.cast("string")))
-              .when(F.greatest(*bad_whole), F.lit("duration or votes is not a whole number"))
-              .when(F.greatest(*bad_decimal),
+              .when(F.col("__n") != EXPECTED_FIELDS,
+                    F.concat(F.lit("expected 22 fields, found "), F.col("__n").cast("string")))
+              .when(bad_whole, F.lit("duration or votes is not a whole number"))
+              .when(bad_decimal,
                     F.lit("avg_vote, metascore or a review count is not a decimal number")))
-    judged = staged.select("file_name", "line_no", "line", "__tok", "__ok", reason.alias("reason"))
-    typed = [F.when(F.col("reason").isNull(), fields[name].try_cast(kind)).alias(name)
+    judged = unquoted.select("*", reason.alias("reason"))
+    typed = [F.when(F.col("reason").isNull(), field[name].try_cast(kind)).alias(name)
              for name, kind in MOVIES_FIELDS]
     return judged.select("file_name", "line_no", "line", "reason", *typed)
 
