@@ -21,7 +21,7 @@ def _load() -> dict[str, str]:
             continue
         text = entry.read_text()
         if _FILMS_MARKER in text:
-            text = films.rstrip().rstrip(";") + ",\n" + text.split(_FILMS_MARKER, 1)[1].lstrip()
+            text = films.rstrip().rstrip(";") + "\n" + text.split(_FILMS_MARKER, 1)[1].lstrip()
         out[entry.name[:-4]] = text
     return out
 
