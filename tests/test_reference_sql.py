@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tablelens.plans import ingest, jobs
@@ -21,10 +23,14 @@ def _job(name):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    df = _job(name)(spark, sf001)
-    cols, expected = duckdb_rows(sf001, ORACLE_SQL[name])
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    df = _job(name)(spark, data_dir)
+    cols, expected = duckdb_rows(data_dir, ORACLE_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [tuple(r) for r in df.collect()]
     if name in ("rating_by_genre", "duration_by_genre"):
