@@ -6,18 +6,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Lookups estimated at or under this many bytes are broadcast when a limit is asked for.
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Size estimate of a (small, already written) table from one aggregate: text lengths
+    plus eight bytes per other value, plus a per-row overhead."""
+    parts = [F.count(F.lit(1)) * 16]
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType):
+            parts.append(F.coalesce(F.sum(F.length(F.col(f"`{f.name}`"))), F.lit(0)))
+        else:
+            parts.append(F.count(F.lit(1)) * 8)
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return int(df.agg(total.alias("b")).first()["b"] or 0)
 
 
 def attach_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
-                  null_safe: bool = True) -> DataFrame:
+                  null_safe: bool = True, broadcast_limit: int | None = None) -> DataFrame:
     """Left-join a per-key lookup table (one row per key) onto every row.
 
     Keys match null-safely by default, so rows with a missing key find the lookup row of the
-    missing key. No broadcast is forced: the lookup grows with the data, so the choice is
-    left to adaptive execution, which broadcasts it when its measured size is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise runs a sort-merge join
-    whose oversized hot-key partitions are split by the skew-join rule.
+    missing key. The lookup grows with the data, so a broadcast is never assumed. With
+    ``broadcast_limit`` (bytes) the lookup, which should then be a written table, is measured
+    and broadcast only when it fits, which keeps the big side where it is; otherwise, and
+    without a limit, the plan is a shuffle join that adaptive execution may still turn into a
+    broadcast from measured sizes, and whose oversized hot-key partitions it splits.
     """
+    if broadcast_limit is not None and estimated_bytes(lookup) <= broadcast_limit:
+        lookup = F.broadcast(lookup)
     renamed = lookup
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__lk_{k}")

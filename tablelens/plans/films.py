@@ -7,8 +7,10 @@ the country, language and genre lists; apply the hand-kept title fixes; parse ye
 publication date leniently and derive month and decade; round the rating; band the running
 time into ten-minute steps; fill missing director and writer credits.
 
-The whole chain is one lazy plan. Its inputs are read once: the two mode tables and the main
-path share the join's shuffle through exchange reuse. The result is written once per session
+The whole chain is one lazy plan. Title fixes are applied to the stripped catalogue rows before
+they meet the rating rows (fixes touch only date and year, which nothing before them reads),
+and both joins are keyed on the stripped title id, so they share one hash partitioning. The
+two mode tables and the main path share the join's shuffles through exchange reuse. The result is written once per session
 to the checkpoint folder, so every report afterwards is a column-pruned scan of a table whose
 lineage is already cut.
 """
@@ -25,13 +27,14 @@ from tablelens.functions.dates import parse_partial_date, parse_whole_number
 from tablelens.functions.numbers import floor_to_multiple
 from tablelens.functions.text import list_first, list_length, strip_whitespace
 from tablelens.operators.impute import impute_mode
+from tablelens.operators.joins import DEFAULT_BROADCAST_LIMIT
 from tablelens.operators.patches import apply_patches
 from tablelens.session import materialize
 from tablelens.sources.catalogue import (
     MOVIE_COLUMNS,
+    MOVIES_FIELDS,
     RATING_COLUMNS,
     Catalogue,
-    join_ratings,
 )
 
 MISSING_DIRECTOR = "Non available"
@@ -83,19 +86,49 @@ def apply_title_fixes(movies: DataFrame, fixes: DataFrame) -> DataFrame:
     return apply_patches(movies, fixes, "imdb_title_id", ["date_published", "year"])
 
 
-def impute_country_language(joined_stripped: DataFrame) -> DataFrame:
-    """Country by production company, then language by the filled country text."""
-    by_company = impute_mode(joined_stripped, "country", ["production_company"],
-                             keep_original="country_before")
-    return impute_mode(by_company, "language", ["country"], keep_original="language_before")
-
+def impute_country_language(joined_stripped: DataFrame, staged: bool = False) -> DataFrame:
+    """Country by production company, then language by the filled country text.
 
-def build_film_stage(catalogue: Catalogue) -> DataFrame:
-    """The cleaned film table plus the audit columns, as one lazy plan."""
-    joined = strip_text_columns(join_ratings(catalogue.movies, catalogue.ratings))
-    filled = list_features(impute_country_language(joined))
-    fixed = apply_title_fixes(filled, catalogue.title_fixes)
-    typed = release_fields(fixed).withColumns({
+    ``staged`` writes each mode table and broadcasts it only when its measured size allows.
+    """
+    opts = {"write_lookup": True, "broadcast_limit": DEFAULT_BROADCAST_LIMIT} if staged else {}
+    by_company = impute_mode(joined_stripped, "country", ["production_company"],
+                             keep_original="country_before", **opts)
+    return impute_mode(by_company, "language", ["country"], keep_original="language_before",
+                       **opts)
+
+
+def build_film_stage(catalogue: Catalogue, staged: bool = False) -> DataFrame:
+    """The cleaned film table plus the audit columns.
+
+    By default one lazy plan. ``staged`` is the plan for large inputs: the joined, fixed rows
+    are written once (both mode tables and the main path read them instead of recomputing
+    the joins), and each mode table is written and size-checked before it is joined back, so
+    that a small one is broadcast and the film rows are never re-shuffled by company or
+    country.
+    """
+    text_cols = [name for name, kind in MOVIES_FIELDS if kind == "string" and name != "imdb_title_id"]
+    movies = catalogue.movies.select(
+        F.col("imdb_title_id").alias("__raw_id"),
+        strip_whitespace(F.col("imdb_title_id")).alias("imdb_title_id"),
+        *[strip_whitespace(F.col(c)).alias(c) if c in text_cols else F.col(c)
+          for c in MOVIE_COLUMNS if c != "imdb_title_id"])
+    fixed = apply_title_fixes(movies, catalogue.title_fixes)
+    ratings = catalogue.ratings.select(
+        F.col("imdb_title_id").alias("__r_raw_id"),
+        strip_whitespace(F.col("imdb_title_id")).alias("__r_id"), *RATING_COLUMNS[1:])
+    # Stored ids must be identical. Equal raw ids have equal stripped ids, so the join is keyed
+    # on the stripped id (the fix join's key) and raw equality is checked on the pairs; it is
+    # written as mutual prefixes so the planner keeps it a residual condition instead of a
+    # second join key that would re-partition the fixed catalogue rows.
+    same_raw = (fixed["__raw_id"].startswith(ratings["__r_raw_id"])
+                & ratings["__r_raw_id"].startswith(fixed["__raw_id"]))
+    joined = fixed.join(ratings, (fixed["imdb_title_id"] == ratings["__r_id"]) & same_raw, "inner")
+    joined = joined.select(*MOVIE_COLUMNS, *RATING_COLUMNS[1:])
+    if staged:
+        joined = materialize(joined, "joined")
+    filled = list_features(impute_country_language(joined, staged))
+    typed = release_fields(filled).withColumns({
         "round_vote": F.rint(F.col("avg_vote")).cast("bigint"),
         "duration_rounded": floor_to_multiple(F.col("duration"), 10),
     })
@@ -117,7 +150,7 @@ def film_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     with _stage_lock:
         if key not in _stages:
             catalogue = Catalogue.read(spark, data_dir)
-            _stages[key] = materialize(build_film_stage(catalogue), "films")
+            _stages[key] = materialize(build_film_stage(catalogue, staged=True), "films")
         return _stages[key]
 
 
