@@ -151,12 +151,13 @@ def top_countries_above_quartile(films: DataFrame, k: int = 15) -> DataFrame:
     of films per country (computed from the data, not pasted in)."""
     groups = _country_means(films)
     quartile = exact_describe(groups.select(F.col("n_films")), "n_films", [], 0, None)
-    min_films = quartile.select("q75").scalar()
-    kept = groups.where(F.col("n_films") >= min_films)
+    threshold = quartile.select("q75").scalar()
+    kept = groups.select("*", threshold.alias("min_films")).where(
+        F.col("n_films") >= F.col("min_films"))
     ranked = _rank_by_mean(kept, "first_country", k)
     return ranked.select("rank", "first_country", F.col("__mean").cast("double").alias("mean_vote"),
                          F.col("n_films").cast("bigint").alias("n_films"),
-                         min_films.cast("double").alias("min_films"))
+                         F.col("min_films").cast("double").alias("min_films"))
 
 
 def _top_by_volume(films: DataFrame, k: int) -> DataFrame:
