@@ -26,4 +26,4 @@ def _load() -> dict[str, str]:
     return out
 
 
-ORACLE_SQL = _load()
+REFERENCE_SQL = _load()

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tablelens.plans import ingest, jobs
-from tablelens.plans.oracle import ORACLE_SQL
+from tablelens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
 # Outputs whose row order is part of the result.
@@ -24,13 +24,13 @@ def _job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     df = _job(name)(spark, data_dir)
-    cols, expected = duckdb_rows(data_dir, ORACLE_SQL[name])
+    cols, expected = duckdb_rows(data_dir, REFERENCE_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [tuple(r) for r in df.collect()]
     if name in ("rating_by_genre", "duration_by_genre"):
