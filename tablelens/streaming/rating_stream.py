@@ -1,16 +1,17 @@
 """Keep per-first-country film counts and mean ratings current while rating rows stream in.
 
-A film row is a pair of a catalogue row and a rating row of the same title, so the film
-table is fully described by the static catalogue plus, per title, the number of rating rows
-seen so far. That count is the only state: a streaming aggregation keeps it per title in
-Spark's state store (restored from the checkpoint on restart), and each micro-batch emits
-the titles whose count changed. The per-country table is then derived from the catalogue
-weighted by those counts, including the company-mode imputation of missing countries, so it
-always equals the batch grouping over the films seen so far. Late rows simply add to their
-title's count; nothing is dropped.
-
-Both outputs are written under ``batch_id=<n>`` with that folder overwritten, so a batch
-replayed after a restart replaces its own output instead of adding to it.
+Each arriving rating row forms film rows with the catalogue rows of its title (a stream-static
+join). The per-country table depends on those film rows only through, per (production company,
+country text), the number of film rows and the sum and count of their ratings: a row with a
+known country counts towards that country's first item, and a row with a missing country
+towards the first item of its company's modal country, which the same per-(company, country)
+counts decide (missing values voting). So that aggregate is the stream's only state, kept by a
+streaming aggregation in Spark's state store and restored from the checkpoint on restart; it
+has one row per distinct (company, country) pair however many ratings arrive. Late rows just
+add to their group; nothing is dropped and no watermark is needed.
+
+Each micro-batch writes the changed state rows and the derived table under ``batch_id=<n>``
+with that folder overwritten, so a batch replayed after a restart replaces its own output.
 """
 
 from __future__ import annotations
@@ -19,50 +20,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.numbers import exact_mean
-from tablelens.functions.text import list_first
-from tablelens.operators.impute import impute_mode
-from tablelens.plans.films import strip_text_columns
+from tablelens.functions.text import list_first, strip_whitespace
+from tablelens.operators.impute import group_mode
+from tablelens.operators.joins import attach_lookup
 from tablelens.session import work_path
 from tablelens.sources.catalogue import RATINGS_SCHEMA, read_table, stream_path
 
-
-def country_table(movies: DataFrame, title_counts: DataFrame) -> DataFrame:
-    """first_country, n_films, mean_vote over the films formed by ``movies`` and per-title
-    rating-row counts ``title_counts`` (imdb_title_id, n_ratings)."""
-    rows = strip_text_columns(movies.select("imdb_title_id", "production_company", "country",
-                                            "avg_vote"))
-    weighted = rows.join(title_counts, "imdb_title_id", "inner")
-    filled = impute_mode(weighted, "country", ["production_company"], weight="n_ratings")
-    by_country = filled.withColumn("first_country", list_first(F.col("country"))).groupBy(
-        "first_country").agg(
-        F.sum("n_ratings").alias("n_films"),
-        F.sum(F.col("avg_vote").cast("decimal(18,1)") * F.col("n_ratings")).alias("__s"),
-        F.sum(F.when(F.col("avg_vote").isNotNull(), F.col("n_ratings"))).alias("__nv"))
+GROUP_KEYS = ["production_company", "country"]
+
+
+def film_contributions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per film row formed by the rating rows (identical stored title ids), with the
+    stripped company and country and the rating."""
+    catalogue = movies.select(
+        F.col("imdb_title_id").alias("__raw_id"),
+        strip_whitespace(F.col("production_company")).alias("production_company"),
+        strip_whitespace(F.col("country")).alias("country"), "avg_vote")
+    keyed = ratings.select(F.col("imdb_title_id").alias("__raw_id"))
+    return keyed.join(catalogue, "__raw_id", "inner")
+
+
+def group_state(contributions: DataFrame) -> DataFrame:
+    """Per (company, country): film rows, and the exact sum and count of their ratings."""
+    return contributions.groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col("avg_vote").cast("decimal(18,1)")).alias("vote_sum"),
+        F.count("avg_vote").alias("vote_n"))
+
+
+def country_table_from_state(state: DataFrame) -> DataFrame:
+    """first_country, n_films, mean_vote from the per-(company, country) state."""
+    modes = group_mode(state, ["production_company"], "country", mode_col="__mode",
+                       count_col="__mode_n", weight="n_rows").drop("__mode_n")
+    filled = attach_lookup(state, modes, ["production_company"])
+    country = F.coalesce(F.col("country"), F.col("__mode"))
+    by_country = filled.groupBy(list_first(country).alias("first_country")).agg(
+        F.sum("n_rows").alias("n_films"), F.sum("vote_sum").alias("__s"),
+        F.sum("vote_n").alias("__nv"))
     return by_country.select("first_country", F.col("n_films").cast("bigint").alias("n_films"),
                              exact_mean(F.col("__s"), F.col("__nv")).cast("double")
                              .alias("mean_vote"))
 
 
-def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest rating-row count per title over all written batches."""
-    emitted = spark.read.parquet(f"{output_dir.rstrip('/')}/title_counts")
-    return emitted.groupBy("imdb_title_id").agg(
-        F.max_by("n_ratings", "batch_id").alias("n_ratings"))
+def country_table(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The same table computed in one batch from static rating rows."""
+    return country_table_from_state(group_state(film_contributions(ratings, movies)))
+
+
+def current_state(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest state row per (company, country) over all written batches."""
+    emitted = spark.read.parquet(f"{output_dir.rstrip('/')}/state")
+    latest = F.max_by(F.struct("n_rows", "vote_sum", "vote_n"), "batch_id")
+    return emitted.groupBy(*GROUP_KEYS).agg(latest.alias("__s")).select(
+        *GROUP_KEYS, "__s.n_rows", "__s.vote_sum", "__s.vote_n")
 
 
 def start_rating_stream(ratings: DataFrame, movies: DataFrame, output_dir: str,
                         checkpoint_dir: str, available_now: bool = True):
     """Start the stream from a streaming DataFrame of rating rows."""
     root = output_dir.rstrip("/")
-    counts = ratings.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    state = group_state(film_contributions(ratings, movies))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{root}/title_counts/batch_id={batch_id}")
-        table = country_table(movies, current_counts(spark, root))
+        batch.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
+        table = country_table_from_state(current_state(spark, root))
         table.write.mode("overwrite").parquet(f"{root}/by_country/batch_id={batch_id}")
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -125,6 +125,5 @@ def test_rating_stream_restart_equals_batch(spark, sf001, scratch):
     assert set(got) == set(want)
     for k, (n, m) in want.items():
         assert got[k][0] == n and abs(got[k][1] - m) < 1e-9
-    counts = ratings.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    direct = {r.first_country: r.n_films for r in country_table(movies, counts).collect()}
+    direct = {r.first_country: r.n_films for r in country_table(movies, ratings).collect()}
     assert direct == {k: v[0] for k, v in got.items()}
