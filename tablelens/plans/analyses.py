@@ -262,3 +262,28 @@ def catalogue_summary(joined: DataFrame, scale: int = 3) -> DataFrame:
     out = names.join(stats, "column_name", "left")
     return out.select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       *[F.col(c) for c in ["mean", "std", "min", "q25", "median", "q75", "max"]])
+
+
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """Titles scraped at more than one time: scrape count, first and latest scrape time, and
+    the weighted rating and vote total at each, with their change.
+
+    Exact repeated rows (same title and scrape time) count once. One aggregation keyed by
+    title over one row per (title, scrape time); ``min_by``/``max_by`` pick the first and
+    latest figures without a window, so a much-scraped title costs one group, not a sort.
+    """
+    scrapes = ratings.groupBy("imdb_title_id", "retrieved_at").agg(
+        F.first("weighted_average_vote").alias("w"), F.first("total_votes").alias("v"))
+    first = F.min_by(F.struct("w", "v"), "retrieved_at")
+    last = F.max_by(F.struct("w", "v"), "retrieved_at")
+    per_title = scrapes.groupBy("imdb_title_id").agg(
+        F.count(F.lit(1)).alias("n_scrapes"), F.min("retrieved_at").alias("first_retrieved_at"),
+        F.max("retrieved_at").alias("last_retrieved_at"), first.alias("__f"), last.alias("__l"))
+    moved = per_title.where(F.col("n_scrapes") > 1)
+    change = (F.col("__l.w").cast("decimal(18,1)") - F.col("__f.w").cast("decimal(18,1)"))
+    return moved.select(
+        "imdb_title_id", F.col("n_scrapes").cast("bigint").alias("n_scrapes"),
+        "first_retrieved_at", "last_retrieved_at",
+        F.col("__f.w").alias("first_weighted_vote"), F.col("__l.w").alias("last_weighted_vote"),
+        change.cast("double").alias("weighted_vote_change"),
+        (F.col("__l.v") - F.col("__f.v")).alias("total_votes_change"))

@@ -286,3 +286,8 @@ def elastic_net_coefficients(spark, data_dir):
 
 def elastic_net_r2(spark, data_dir):
     return M.held_out_r2(M.fit_rating_model(spark, data_dir, **M.ELASTIC_NET))
+
+
+def rating_revisions(spark, data_dir):
+    """Titles whose rating was scraped more than once, with how the figures moved."""
+    return A.rating_revisions(read_table(spark, data_dir, "ratings"))

@@ -43,7 +43,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def export_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write every report under ``output_dir``/<name>; returns (name, path, n_rows)."""
-    tables = {name: fn(spark, data_dir) for name, fn in REPORTS.items()}
+    tables = {name: (lambda fn=fn: fn(spark, data_dir)) for name, fn in REPORTS.items()}
     return write_results(spark, tables, output_dir)
 
 

@@ -124,3 +124,19 @@ def test_report_export(spark, sf001, scratch):
     assert {r.name for r in index} == set(report.REPORTS)
     for r in index:
         assert spark.read.parquet(r.path).count() == r.n_rows
+
+
+def test_rating_revisions_by_hand(spark, sf001):
+    from tablelens.sources.catalogue import read_table
+    raw = read_table(spark, sf001, "ratings").select(
+        "imdb_title_id", "retrieved_at", "weighted_average_vote", "total_votes").toPandas()
+    raw = raw.drop_duplicates(["imdb_title_id", "retrieved_at"]).sort_values("retrieved_at")
+    want = {}
+    for title, g in raw.groupby("imdb_title_id"):
+        if len(g) > 1:
+            want[title] = (len(g), g.weighted_average_vote.iloc[0], g.weighted_average_vote.iloc[-1],
+                           int(g.total_votes.iloc[-1] - g.total_votes.iloc[0]))
+    got = {r.imdb_title_id: (r.n_scrapes, r.first_weighted_vote, r.last_weighted_vote,
+                             r.total_votes_change)
+           for r in jobs.rating_revisions(spark, sf001).collect()}
+    assert got == want and len(got) > 0
