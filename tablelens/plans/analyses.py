@@ -221,11 +221,17 @@ def top_established_directors(films: DataFrame, min_votes: int = 5, k: int = 20)
                          F.col("__nv").cast("bigint").alias("n_votes"))
 
 
-def distinct_directors_approx(films: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct directors and first countries (fixed memory)."""
-    return films.agg(
-        F.approx_count_distinct("director", rsd).cast("bigint").alias("n_directors"),
-        F.approx_count_distinct("first_country", rsd).cast("bigint").alias("n_first_countries"))
+def distinct_directors_approx(films: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct directors and first countries in fixed memory.
+
+    Each task builds a mergeable sketch of 2^lg_k registers per column (relative standard
+    error about 1.04 / sqrt(2^lg_k), 0.8% at the default) and the sketches are merged; the
+    sketch is one binary buffer, so the aggregation stays in generated code.
+    """
+    def estimate(c: str) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+    return films.agg(estimate("director").alias("n_directors"),
+                     estimate("first_country").alias("n_first_countries"))
 
 
 # -- imputation audits ---------------------------------------------------------------------
