@@ -14,7 +14,6 @@ from tablelens.plans import analyses as A
 from tablelens.plans import model as M
 from tablelens.plans.films import (
     MODEL_COLUMNS,
-    apply_title_fixes as fix_titles,
     credit_fill as fill_credits,
     film_stage,
     films_table,
@@ -22,7 +21,9 @@ from tablelens.plans.films import (
     release_fields as parse_release,
     strip_text_columns as strip_text,
 )
+from tablelens.session import work_path
 from tablelens.sources.catalogue import Catalogue, join_ratings, read_table
+from tablelens.sources.catalogue_store import read_catalogue, update_titles, write_catalogue
 
 # -- the cleaned film table and its parts --------------------------------------------------
 
@@ -37,7 +38,13 @@ def strip_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_title_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fix_titles(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "title_fixes"))
+    """Store the catalogue, correct it in place by title id, and return the stored table."""
+    store = work_path(spark, "catalogue")
+    movies = read_table(spark, data_dir, "movies")
+    write_catalogue(movies, store)
+    update_titles(spark, store, read_table(spark, data_dir, "title_fixes"),
+                  ["date_published", "year"])
+    return read_catalogue(spark, store, movies.columns)
 
 
 def release_fields(spark: SparkSession, data_dir: str) -> DataFrame:

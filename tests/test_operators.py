@@ -210,3 +210,24 @@ def test_split_independent_of_partitioning(spark, parts):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, base.collect()))
     share = got.where("t").count() / 2000
     assert abs(share - 0.7) <= max(0.01, 3 / math.sqrt(2000))
+
+
+def test_catalogue_store_updates_in_place(spark, scratch):
+    from tablelens.sources.catalogue_store import read_catalogue, update_titles, write_catalogue
+    movies = spark.createDataFrame([(f"tt{i:08d}", "2000", f"2000-01-{1 + i % 28:02d}") for i in range(50)]
+                                   + [("tt00000003", "2000", "2000-01-04")],
+                                   "imdb_title_id string, year string, date_published string")
+    fixes = spark.createDataFrame([("tt00000003", "2001-02-03", None), ("tt99999999", "1999", "1999")],
+                                  "imdb_title_id string, date_published string, year string")
+    path = scratch + "/catalogue"
+    write_catalogue(movies, path, buckets=8)
+    rewritten = update_titles(spark, path, fixes, ["date_published", "year"], buckets=8)
+    assert 1 <= rewritten <= 2
+    once = sorted(map(tuple, read_catalogue(spark, path, movies.columns).collect()))
+    update_titles(spark, path, fixes, ["date_published", "year"], buckets=8)
+    twice = sorted(map(tuple, read_catalogue(spark, path, movies.columns).collect()))
+    assert once == twice and len(once) == 51
+    fixed = [r for r in once if r[0] == "tt00000003"]
+    assert fixed == [("tt00000003", "2000", "2001-02-03")] * 2
+    untouched = [r for r in once if r[0] != "tt00000003"]
+    assert untouched == sorted(map(tuple, movies.where("imdb_title_id != 'tt00000003'").collect()))
