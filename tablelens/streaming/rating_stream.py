@@ -10,12 +10,13 @@ streaming aggregation in Spark's state store and restored from the checkpoint on
 has one row per distinct (company, country) pair however many ratings arrive. Late rows just
 add to their group; nothing is dropped and no watermark is needed.
 
-Each micro-batch writes the changed state rows and the derived table under ``batch_id=<n>``
+Each micro-batch writes the full state snapshot and the derived table under ``batch_id=<n>``
 with that folder overwritten, so a batch replayed after a restart replaces its own output.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from tablelens.session import work_path
 from tablelens.sources.catalogue import RATINGS_SCHEMA, read_table, stream_path
 
 GROUP_KEYS = ["production_company", "country"]
+_STATE_FIELDS = ["production_company string", "country string", "n_rows bigint",
+                 "vote_sum decimal(28,1)", "vote_n bigint"]
+_STATE_SCHEMA = ", ".join(_STATE_FIELDS)
 
 
 def film_contributions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -67,24 +71,44 @@ def country_table(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return country_table_from_state(group_state(film_contributions(ratings, movies)))
 
 
-def current_state(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest state row per (company, country) over all written batches."""
-    emitted = spark.read.parquet(f"{output_dir.rstrip('/')}/state")
-    latest = F.max_by(F.struct("n_rows", "vote_sum", "vote_n"), "batch_id")
-    return emitted.groupBy(*GROUP_KEYS).agg(latest.alias("__s")).select(
-        *GROUP_KEYS, "__s.n_rows", "__s.vote_sum", "__s.vote_n")
+def _snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    try:
+        return spark.read.schema(_STATE_SCHEMA).parquet(f"{root}/state/batch_id={batch_id}")
+    except AnalysisException:
+        return None
+
+
+def next_state(previous: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """The state after a batch: the previous snapshot with the changed groups replaced."""
+    if previous is None:
+        return changed
+    cond = None
+    for k in GROUP_KEYS:
+        c = previous[k].eqNullSafe(changed[k])
+        cond = c if cond is None else cond & c
+    kept = previous.join(changed, cond, "left_anti")
+    return kept.unionByName(changed)
 
 
 def start_rating_stream(ratings: DataFrame, movies: DataFrame, output_dir: str,
                         checkpoint_dir: str, available_now: bool = True):
-    """Start the stream from a streaming DataFrame of rating rows."""
+    """Start the stream from a streaming DataFrame of rating rows.
+
+    Batch n writes the full state snapshot ``state/batch_id=n`` (snapshot n-1 with this
+    batch's changed groups replaced) and the table derived from it; a batch therefore reads
+    one snapshot, whose size is the number of (company, country) groups, not the history.
+    Streaming batch ids are consecutive, and a replayed batch reads the same snapshot n-1.
+    """
     root = output_dir.rstrip("/")
     state = group_state(film_contributions(ratings, movies))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
-        table = country_table_from_state(current_state(spark, root))
+        changed = batch.select(*[f.split(" ")[0] for f in _STATE_FIELDS])
+        previous = _snapshot(spark, root, batch_id - 1) if batch_id > 0 else None
+        next_state(previous, changed).write.mode("overwrite").parquet(
+            f"{root}/state/batch_id={batch_id}")
+        table = country_table_from_state(_snapshot(spark, root, batch_id))
         table.write.mode("overwrite").parquet(f"{root}/by_country/batch_id={batch_id}")
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write_batch)
