@@ -24,8 +24,14 @@ def title_bucket(title_id: Column, buckets: int) -> Column:
 
 
 def write_catalogue(movies: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store the catalogue partitioned by title bucket."""
+    """Store the catalogue partitioned by title bucket.
+
+    The rebalance hint clusters rows by bucket before the write (adaptive execution splits
+    oversized buckets and merges small ones), so each bucket gets a few files rather than one
+    small file from every task.
+    """
     (movies.withColumn(BUCKET, title_bucket(F.col("imdb_title_id"), buckets))
+     .hint("rebalance", BUCKET)
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
 
 
@@ -45,6 +51,7 @@ def update_titles(spark: SparkSession, path: str, fixes: DataFrame, columns: lis
     affected = stored.where(F.col(BUCKET).isin(touched))
     corrected = materialize(apply_patches(affected, fixes, "imdb_title_id", columns),
                             "catalogue_update")
-    (corrected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (corrected.hint("rebalance", BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return len(touched)
