@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -231,3 +232,41 @@ def test_catalogue_store_updates_in_place(spark, scratch):
     assert fixed == [("tt00000003", "2000", "2001-02-03")] * 2
     untouched = [r for r in once if r[0] != "tt00000003"]
     assert untouched == sorted(map(tuple, movies.where("imdb_title_id != 'tt00000003'").collect()))
+
+
+def test_lookup_broadcast_only_under_limit(spark):
+    from tablelens.operators.joins import attach_lookup
+    rows = spark.range(1000).select((F.col("id") % 7).cast("string").alias("k"))
+    lookup = spark.createDataFrame([(str(i), i) for i in range(7)], "k string, v bigint")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    small = attach_lookup(rows, lookup, ["k"], broadcast_limit=1 << 20)
+    assert "BroadcastHashJoin" in plan(small)
+    assert small.where(F.col("v").isNull()).count() == 0
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        large = attach_lookup(rows, lookup, ["k"], broadcast_limit=10)
+        assert "BroadcastHashJoin" not in plan(large)
+        assert large.where(F.col("v").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_hot_group_is_reduced_before_the_shuffle(spark):
+    # One company holds a third of the rows; the mode must still be exact and the counts
+    # must be partially aggregated before any exchange.
+    hot = [("hot", "Peru" if i % 3 else None) for i in range(3000)]
+    cold = [(f"c{i}", "Chile") for i in range(6000)]
+    df = spark.createDataFrame(hot + cold, "company string, country string").repartition(8)
+    modes = group_mode(df, ["company"], "country")
+    assert {r.company: r.mode for r in modes.where("company = 'hot'").collect()} == {"hot": "Peru"}
+    text = modes._jdf.queryExecution().executedPlan().toString()
+    pair_exchange = re.search(r"Exchange hashpartitioning\(company#\d+, country#\d+", text)
+    below = text[pair_exchange.start():]
+    assert "partial_count" in below[:below.index("Exchange", 1)]
+    company_exchange = re.search(r"Exchange hashpartitioning\(company#\d+, \d+\)", text)
+    assert "partial_min_by" in text[company_exchange.start():pair_exchange.start()]
