@@ -293,3 +293,15 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
         F.col("__f.w").alias("first_weighted_vote"), F.col("__l.w").alias("last_weighted_vote"),
         change.cast("double").alias("weighted_vote_change"),
         (F.col("__l.v") - F.col("__f.v")).alias("total_votes_change"))
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One ratings row per title: its most recent scrape (repeats and older scrapes dropped).
+
+    One aggregation keyed by title with ``max_by`` over the whole row; rows equal in title and
+    scrape time are identical, so the pick is well defined without a window or a sort.
+    """
+    others = [c for c in ratings.columns if c != "imdb_title_id"]
+    latest = F.max_by(F.struct(*others), "retrieved_at")
+    return ratings.groupBy("imdb_title_id").agg(latest.alias("__r")).select(
+        "imdb_title_id", *[F.col(f"__r.{c}").alias(c) for c in others])

@@ -299,3 +299,8 @@ def elastic_net_r2(spark, data_dir):
 def rating_revisions(spark, data_dir):
     """Titles whose rating was scraped more than once, with how the figures moved."""
     return A.rating_revisions(read_table(spark, data_dir, "ratings"))
+
+
+def latest_ratings(spark, data_dir):
+    """The most recent rating scrape of every title."""
+    return A.latest_ratings(read_table(spark, data_dir, "ratings"))
