@@ -139,126 +139,126 @@ def _films(spark: SparkSession, data_dir: str) -> DataFrame:
     return films_table(spark, data_dir)
 
 
-def rating_by_decade(spark, data_dir):
+def rating_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_by_decade(_films(spark, data_dir))
 
 
-def rating_box_by_decade(spark, data_dir):
+def rating_box_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_box_by_decade(_films(spark, data_dir))
 
 
-def rating_by_decade_approx(spark, data_dir):
+def rating_by_decade_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_by_decade_approx(_films(spark, data_dir))
 
 
-def decade_rating_outliers(spark, data_dir):
+def decade_rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.decade_rating_outliers(_films(spark, data_dir))
 
 
-def rating_by_genre(spark, data_dir):
+def rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_by_genre(_films(spark, data_dir))
 
 
-def rating_box_by_genre(spark, data_dir):
+def rating_box_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_box_by_genre(_films(spark, data_dir))
 
 
-def rating_box_by_duration(spark, data_dir):
+def rating_box_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_box_by_duration(_films(spark, data_dir))
 
 
-def rating_by_duration(spark, data_dir):
+def rating_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rating_by_duration(_films(spark, data_dir))
 
 
-def duration_rating_correlation(spark, data_dir):
+def duration_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_rating_correlation(_films(spark, data_dir))
 
 
-def film_correlations(spark, data_dir):
+def film_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.film_correlations(_films(spark, data_dir))
 
 
-def duration_summary(spark, data_dir):
+def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_summary(_films(spark, data_dir))
 
 
-def duration_by_genre(spark, data_dir):
+def duration_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_by_genre(_films(spark, data_dir))
 
 
-def duration_histogram(spark, data_dir):
+def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_histogram(_films(spark, data_dir))
 
 
-def duration_quantiles_approx(spark, data_dir):
+def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_quantiles_approx(_films(spark, data_dir))
 
 
-def top_countries_by_rating(spark, data_dir):
+def top_countries_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_countries_by_rating(_films(spark, data_dir))
 
 
-def top_major_countries(spark, data_dir):
+def top_major_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_major_countries(_films(spark, data_dir))
 
 
-def top_countries_above_quartile(spark, data_dir):
+def top_countries_above_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_countries_above_quartile(_films(spark, data_dir))
 
 
-def top_countries_by_volume(spark, data_dir):
+def top_countries_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_countries_by_volume(_films(spark, data_dir))
 
 
-def country_ranking(spark, data_dir):
+def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.country_ranking(_films(spark, data_dir))
 
 
-def country_summary(spark, data_dir):
+def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.country_summary(_films(spark, data_dir))
 
 
-def single_film_countries(spark, data_dir):
+def single_film_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.single_film_countries(_films(spark, data_dir))
 
 
-def country_lookup(spark, data_dir, country: str = "Brazil"):
+def country_lookup(spark: SparkSession, data_dir: str, country: str = "Brazil") -> DataFrame:
     return A.country_lookup(_films(spark, data_dir), country)
 
 
-def country_volume_summary(spark, data_dir):
+def country_volume_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.country_volume_summary(_films(spark, data_dir))
 
 
-def director_productivity(spark, data_dir):
+def director_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.director_productivity(_films(spark, data_dir))
 
 
-def top_directors(spark, data_dir):
+def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_directors(_films(spark, data_dir))
 
 
-def top_established_directors(spark, data_dir):
+def top_established_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_established_directors(_films(spark, data_dir))
 
 
-def distinct_directors_approx(spark, data_dir):
+def distinct_directors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.distinct_directors_approx(_films(spark, data_dir))
 
 
 # -- the rating model ----------------------------------------------------------------------
 
 
-def director_index(spark, data_dir):
+def director_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.vocabularies(spark, data_dir).director.select("director", "n_films", "idx")
 
 
-def company_index(spark, data_dir):
+def company_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.vocabularies(spark, data_dir).company.select("production_company", "n_films", "idx")
 
 
-def rating_features(spark, data_dir):
+def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = M.vocabularies(spark, data_dir)
     feats = M.rating_features(_films(spark, data_dir), vocab)
     return feats.select(
@@ -267,40 +267,40 @@ def rating_features(spark, data_dir):
         F.lit(vocab.n_features).cast("bigint").alias("n_features"))
 
 
-def train_test_split(spark, data_dir):
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = M.model_rows(_films(spark, data_dir)).select("imdb_title_id").distinct()
     return rows.select("imdb_title_id", M.train_test_split().alias("is_train"))
 
 
-def rating_model_ols(spark, data_dir):
+def rating_model_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.held_out_predictions(M.fit_rating_model(spark, data_dir, **M.LEAST_SQUARES))
 
 
-def rating_model_r2(spark, data_dir):
+def rating_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.held_out_r2(M.fit_rating_model(spark, data_dir, **M.LEAST_SQUARES))
 
 
-def rating_model_coefficients(spark, data_dir):
+def rating_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.coefficients(M.fit_rating_model(spark, data_dir, **M.LEAST_SQUARES))
 
 
-def rating_model_elastic_net(spark, data_dir):
+def rating_model_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.held_out_predictions(M.fit_rating_model(spark, data_dir, **M.ELASTIC_NET))
 
 
-def elastic_net_coefficients(spark, data_dir):
+def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.coefficients(M.fit_rating_model(spark, data_dir, **M.ELASTIC_NET))
 
 
-def elastic_net_r2(spark, data_dir):
+def elastic_net_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.held_out_r2(M.fit_rating_model(spark, data_dir, **M.ELASTIC_NET))
 
 
-def rating_revisions(spark, data_dir):
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose rating was scraped more than once, with how the figures moved."""
     return A.rating_revisions(read_table(spark, data_dir, "ratings"))
 
 
-def latest_ratings(spark, data_dir):
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent rating scrape of every title."""
     return A.latest_ratings(read_table(spark, data_dir, "ratings"))
