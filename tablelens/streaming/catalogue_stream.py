@@ -9,6 +9,7 @@ folders, so no line is lost or written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.session import work_path
@@ -44,11 +45,18 @@ def read_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 
 def ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows and the quarantine written so far (batch folders merged)."""
+    """The accepted rows and the quarantine written so far (batch folders merged); empty
+    tables when no batch has run yet."""
     root = output_dir.rstrip("/")
-    accepted = spark.read.parquet(f"{root}/accepted").drop("batch_id")
-    rejected = spark.read.parquet(f"{root}/rejected").drop("batch_id")
-    return accepted, rejected
+    empty = parse_lines(spark.createDataFrame([], CSV_LINES_SCHEMA))
+    out = []
+    for name, shape in (("accepted", accepted_rows(empty)), ("rejected", rejected_lines(empty))):
+        try:
+            out.append(spark.read.schema(shape.schema).parquet(f"{root}/{name}")
+                       .select(*shape.columns))
+        except AnalysisException:
+            out.append(shape)
+    return out[0], out[1]
 
 
 def catalogue_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

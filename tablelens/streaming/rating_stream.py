@@ -126,8 +126,11 @@ def read_ratings_stream(spark: SparkSession, source: str,
 
 
 def latest_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The per-country table written by the most recent batch."""
-    written = spark.read.parquet(f"{output_dir.rstrip('/')}/by_country")
+    """The per-country table written by the most recent batch (empty before any batch)."""
+    try:
+        written = spark.read.parquet(f"{output_dir.rstrip('/')}/by_country")
+    except AnalysisException:
+        return spark.createDataFrame([], "first_country string, n_films bigint, mean_vote double")
     last = written.agg(F.max("batch_id")).scalar()
     return written.where(F.col("batch_id") == last).drop("batch_id")
 

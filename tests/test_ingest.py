@@ -127,3 +127,20 @@ def test_rating_stream_restart_equals_batch(spark, sf001, scratch):
         assert got[k][0] == n and abs(got[k][1] - m) < 1e-9
     direct = {r.first_country: r.n_films for r in country_table(movies, ratings).collect()}
     assert direct == {k: v[0] for k, v in got.items()}
+
+
+def test_streams_over_empty_sources(spark, scratch):
+    from tablelens.sources.catalogue import RATINGS_SCHEMA
+    lines_src, ratings_src = scratch + "/lines", scratch + "/ratings"
+    spark.createDataFrame([], CSV_LINES_SCHEMA).write.parquet(lines_src + "/part-000")
+    spark.createDataFrame([], RATINGS_SCHEMA).write.parquet(ratings_src + "/part-000")
+    start_csv_ingest(read_lines_stream(spark, lines_src + "/*"), scratch + "/out1",
+                     scratch + "/p1").awaitTermination()
+    accepted, rejected = ingested(spark, scratch + "/out1")
+    assert accepted.count() == 0 and rejected.count() == 0
+    assert "imdb_title_id" in accepted.columns and "reason" in rejected.columns
+    movies = spark.createDataFrame([], "imdb_title_id string, production_company string, "
+                                   "country string, avg_vote double")
+    start_rating_stream(read_ratings_stream(spark, ratings_src + "/*"), movies, scratch + "/out2",
+                        scratch + "/p2").awaitTermination()
+    assert latest_table(spark, scratch + "/out2").columns == ["first_country", "n_films", "mean_vote"]
