@@ -263,7 +263,8 @@ def catalogue_summary(joined: DataFrame, scale: int = 3) -> DataFrame:
     cols = numeric_columns(joined)
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DECIMAL(18,{scale}))" for c in cols)
     long = joined.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, value)")
-    stats = exact_describe(long, "value", ["column_name"], scale, places=1)
+    # Vote counts have as many distinct values as rows, so the ranking is spread over tasks.
+    stats = exact_describe(long, "value", ["column_name"], scale, places=1, spread=True)
     names = joined.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     out = names.join(stats, "column_name", "left")
     return out.select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),

@@ -270,3 +270,12 @@ def test_hot_group_is_reduced_before_the_shuffle(spark):
     assert "partial_count" in below[:below.index("Exchange", 1)]
     company_exchange = re.search(r"Exchange hashpartitioning\(company#\d+, \d+\)", text)
     assert "partial_min_by" in text[company_exchange.start():pair_exchange.start()]
+
+
+@pytest.mark.parametrize("groups", [["k"], []])
+def test_spread_ranking_equals_window_ranking(spark, groups):
+    rows = [("a" if i % 3 else "b", float(i % 101) / 10) for i in range(3000)] + [("c", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    window = exact_describe(df, "v", groups, scale=1, places=2)
+    spread = exact_describe(df, "v", groups, scale=1, places=2, spread=True)
+    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, spread.collect()))
