@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"tablelens-{args.job}")
     if args.master:
         builder = builder.master(args.master)
@@ -59,4 +60,5 @@ def main(argv: list[str] | None = None) -> None:
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.output_dir)
-    spark.stop()
+    if existing is None:
+        spark.stop()
