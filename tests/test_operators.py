@@ -279,3 +279,12 @@ def test_spread_ranking_equals_window_ranking(spark, groups):
     window = exact_describe(df, "v", groups, scale=1, places=2)
     spread = exact_describe(df, "v", groups, scale=1, places=2, spread=True)
     assert sorted(map(tuple, window.collect())) == sorted(map(tuple, spread.collect()))
+
+
+@pytest.mark.parametrize("groups", [["k"], []])
+def test_spread_box_equals_window_box(spark, groups):
+    rows = [("a" if i % 4 else "b", float((i * 37) % 97) / 10) for i in range(2000)] + [("a", 40.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    window = box_stats(df, "v", groups)
+    spread = box_stats(df, "v", groups, spread=True)
+    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, spread.collect()))
