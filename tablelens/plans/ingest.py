@@ -43,9 +43,11 @@ def clean_new_titles(rows: DataFrame) -> DataFrame:
 
 
 def score_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the rating of every title of the CSV export with the fitted elastic-net model."""
+    """Predict the rating of every title of the CSV export with the stored elastic-net model
+    and its vocabularies; the scored titles are written and returned."""
     fitted = fit_rating_model(spark, data_dir, **ELASTIC_NET)
     rows = clean_new_titles(catalogue_csv_ingest(spark, data_dir))
-    scored = score_rows(fitted, rows)
-    return scored.select("file_name", "line_no", "imdb_title_id",
-                         F.col("prediction").cast("double").alias("prediction"))
+    scored = score_rows(fitted, rows).select(
+        "file_name", "line_no", "imdb_title_id",
+        F.col("prediction").cast("double").alias("prediction"))
+    return materialize(scored, "scored_titles")
