@@ -18,7 +18,6 @@ from tablelens.plans.films import (
     credit_fill as fill_credits,
     film_stage,
     films_table,
-    list_features as derive_lists,
     release_fields as parse_release,
     strip_text_columns as strip_text,
 )
