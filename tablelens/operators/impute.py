@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tablelens.operators.joins import attach_lookup
 from tablelens.session import materialize
@@ -55,18 +54,17 @@ def group_mode(df: DataFrame, by: Sequence[str], value: str, missing_votes: bool
 def group_modes(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group: row count, top count and every value tied for it, in sort order.
 
-    The per-group window runs over distinct (group, value) rows only.
+    Group totals come from an aggregate over the distinct (group, value) rows and are joined
+    back to them, so a hot group is never gathered by a window.
     """
     counts = value_counts(df, by, value)
-    w = Window.partitionBy(*by)
-    ranked = (counts.withColumn("n_rows", F.sum("n").over(w))
-              .withColumn("top_count", F.max("n").over(w))
-              .where(F.col("n") == F.col("top_count")))
+    totals = counts.groupBy(*by).agg(F.sum("n").alias("n_rows"), F.max("n").alias("top_count"))
+    tied = attach_lookup(counts, totals, by).where(F.col("n") == F.col("top_count"))
     modes = F.transform(
         F.array_sort(F.collect_list(F.struct(_sort_key(value).alias("k"),
                                              F.col(value).alias("v")))),
         lambda s: s["v"])
-    return ranked.groupBy(*by).agg(
+    return tied.groupBy(*by).agg(
         F.first("n_rows").cast("bigint").alias("n_rows"),
         F.first("top_count").cast("bigint").alias("top_count"),
         modes.alias("modes"))
