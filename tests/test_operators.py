@@ -288,3 +288,40 @@ def test_spread_box_equals_window_box(spark, groups):
     window = box_stats(df, "v", groups)
     spread = box_stats(df, "v", groups, spread=True)
     assert sorted(map(tuple, window.collect())) == sorted(map(tuple, spread.collect()))
+
+
+def test_round_ratio_half_even_against_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    cases = []
+    for _ in range(600):
+        den = rng.randint(1, 40)
+        places = rng.randint(0, 3)
+        # Numerators in tenths; every fifth case is placed exactly on a rounding tie.
+        if rng.random() < 0.2:
+            step = Fraction(1, 10 ** places)
+            num = (rng.randint(-500, 500) * step + step / 2) * den
+            if (num * 10).denominator != 1:
+                continue
+            tenths = int(num * 10)
+        else:
+            tenths = rng.randint(-100000, 100000)
+        cases.append((tenths, den, places))
+    df = spark.createDataFrame(cases, "tenths bigint, den bigint, places int")
+    got = {}
+    for places in range(4):
+        part = df.where(F.col("places") == places).select(
+            "tenths", "den",
+            round_ratio_half_even((F.col("tenths") / 10).cast("decimal(18,1)"), F.col("den"), 1,
+                                  places).alias("r"))
+        got.update({(r.tenths, r.den, places): r.r for r in part.collect()})
+    for tenths, den, places in cases:
+        # The exact quotient, rounded half-even in rational arithmetic.
+        scaled = Fraction(tenths, 10 * den) * 10 ** places
+        floor = scaled.numerator // scaled.denominator
+        rest = scaled - floor
+        up = rest > Fraction(1, 2) or (rest == Fraction(1, 2) and floor % 2 == 1)
+        want = (floor + (1 if up else 0)) / 10 ** places
+        assert got[(tenths, den, places)] == want, (tenths, den, places)
