@@ -325,3 +325,39 @@ def test_round_ratio_half_even_against_fractions(spark):
         up = rest > Fraction(1, 2) or (rest == Fraction(1, 2) and floor % 2 == 1)
         want = (floor + (1 if up else 0)) / 10 ** places
         assert got[(tenths, den, places)] == want, (tenths, den, places)
+
+
+def test_exact_describe_against_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(3)
+    rows = [(f"g{rng.randint(0, 4)}", rng.randint(10, 100) / 10) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(4)
+    got = {r.k: r for r in exact_describe(df, "v", ["k"], scale=1, places=2).collect()}
+
+    def half_even(x: Fraction, places: int) -> float:
+        scaled = x * 10 ** places
+        floor = scaled.numerator // scaled.denominator
+        rest = scaled - floor
+        up = rest > Fraction(1, 2) or (rest == Fraction(1, 2) and floor % 2 == 1)
+        return (floor + (1 if up else 0)) / 10 ** places
+
+    for k in {r[0] for r in rows}:
+        vals = sorted(Fraction(round(v * 10), 10) for g, v in rows if g == k)
+        n = len(vals)
+
+        def quantile(p: Fraction) -> Fraction:
+            pos = p * (n - 1)
+            lo = pos.numerator // pos.denominator
+            hi = min(lo + 1, n - 1)
+            return vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+
+        mean = sum(vals) / n
+        var = sum((x - mean) ** 2 for x in vals) / (n - 1)
+        r = got[k]
+        assert r.n == n and r.mean == half_even(mean, 2)
+        assert abs(r.std - round(float(var) ** 0.5, 2)) < 1e-9
+        assert (r.q25, r.median, r.q75) == tuple(
+            half_even(quantile(Fraction(q, 4)), 2) for q in (1, 2, 3))
+        assert (r.min, r.max) == (float(vals[0]), float(vals[-1]))
