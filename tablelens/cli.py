@@ -9,6 +9,7 @@ defaults or pass ``--conf spark.checkpoint.dir=...``).
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,20 @@ from tablelens.session import RECOMMENDED_CONF
 from tablelens.streaming import catalogue_stream, rating_stream
 
 _MODULES = [jobs, ingest, report, catalogue_stream, rating_stream]
-# Helpers defined beside the jobs that take other arguments.
-_HELPERS = {"parsed_export", "clean_new_titles", "export_reports", "start_csv_ingest",
-            "read_lines_stream", "ingested", "country_table", "current_counts",
-            "start_rating_stream", "read_ratings_stream", "latest_table"}
-
-
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job taking (spark, data_dir), by name."""
     out = {}
     for module in _MODULES:
         for name, fn in vars(module).items():
-            if (callable(fn) and not name.startswith("_") and name not in _HELPERS
-                    and getattr(fn, "__module__", None) == module.__name__):
+            if (not callable(fn) or name.startswith("_")
+                    or getattr(fn, "__module__", None) != module.__name__):
+                continue
+            try:
+                params = list(inspect.signature(fn).parameters.values())
+            except (TypeError, ValueError):
+                continue
+            if ([p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 out[name] = fn
     return out
 
