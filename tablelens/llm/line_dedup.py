@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.session import materialize
+
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 _ASCII_SPACE = " \t\n\x0b\f\r"
@@ -45,6 +47,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     shared = (lines.groupBy("h1", "h2")
               .agg(F.count_distinct("__id").alias("n"), F.max("__id").alias("keeper"))
               .where(F.col("n") >= min_documents).drop("n"))
+    # Read back from files, it joins without an aggregate in between, so Spark can split hot lines.
+    shared = materialize(shared, "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"]).where(F.col("__id") != F.col("keeper"))
                .groupBy("__id", "__text").agg(F.collect_set("at").alias("__drop")))
     every = F.sequence(F.lit(0), F.size("__lines") - 1)
