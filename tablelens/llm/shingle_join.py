@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,36 +93,51 @@ class CountTree:
         """Whether so many shared shingles are enough for two sets of these sizes."""
         return (100 + SIMILARITY) * overlap >= SIMILARITY * (size + other)
 
-    def search(self, points: np.ndarray, sizes: np.ndarray, queries: np.ndarray, query_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """Pairs of (rows of ``queries``, row of ``points``) that may link."""
+    def search(self, points: np.ndarray, sizes: np.ndarray, queries: np.ndarray, query_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of ``queries`` and of ``points``, pair by pair, that may link."""
         waiting = [(self, np.arange(len(queries)))]
         while waiting:
             node, near = waiting.pop()
-            near = near[self.may_link(np.minimum(queries[near], node.top).sum(1), query_sizes[near], node.least)]
-            if not len(near):
-                continue
+            if len(queries) > LEAF:
+                near = near[self.may_link(np.minimum(queries[near], node.top).sum(1), query_sizes[near], node.least)]
             if node.children:
-                waiting += [(child, near) for child in node.children]
+                waiting += [(child, near) for child in node.children if len(near)]
+                continue
+            overlap = np.minimum(queries[near][:, None], points[node.rows]).sum(2)
+            hits, rows = np.nonzero(self.may_link(overlap, query_sizes[near][:, None], sizes[node.rows]))
+            yield near[hits], node.rows[rows]
+
+
+def _search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of documents of one cell, in different components, whose counts allow a link.
+
+    Rows come sorted by cell and by the two chunks (``i``, ``j``) that are to be compared.
+    """
+    rest: pd.DataFrame | None = None
+    for batch in itertools.chain(batches, [None]):
+        rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if rows is None or rows.empty:
+            continue
+        keys = rows[["cell", "i", "j"]].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))
+        whole = len(rows) if batch is None else starts[-1]  # the last group may go on in the next batch
+        rest = rows.iloc[whole:]
+        if whole == 0:
+            continue
+        counts, n = np.stack(rows["counts"][:whole]), rows["n"].to_numpy(np.int64)
+        ids, components, chunk = (rows[c].to_numpy() for c in ("doc_id", "component", "chunk"))
+        pairs = [np.empty((0, 2), np.int64)]
+        for start, end in itertools.pairwise([*starts[starts < whole], whole]):
+            _, i, j = keys[start]
+            left, right = (np.flatnonzero(chunk[start:end] == x) + start for x in (i, j))
+            if not len(left) or not len(right):
                 continue
-            for row in node.rows:
-                hit = near[self.may_link(np.minimum(queries[near], points[row]).sum(1), query_sizes[near], sizes[row])]
-                if len(hit):
-                    yield hit, row
-
-
-def _search_cell(cell: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a cell's documents in different components whose counts allow a link."""
-    empty = pd.DataFrame({"a": np.empty(0, np.int64), "b": np.empty(0, np.int64)})
-    left = cell if cell["i"].iat[0] == cell["j"].iat[0] else cell[cell["chunk"] == cell["i"]]
-    right = cell if left is cell else cell[cell["chunk"] == cell["j"]]
-    if left.empty or right.empty:
-        return empty
-    (p, ps, pid, pc), (q, qs, qid, qc) = ((np.stack(x["counts"]), x["n"].to_numpy(np.int64), x["doc_id"].to_numpy(), x["component"].to_numpy()) for x in (left, right))
-    found = [empty]
-    for hits, row in CountTree(p, ps).search(p, ps, q, qs):
-        hits = hits[qc[hits] != pc[row]]
-        found.append(pd.DataFrame({"a": np.maximum(qid[hits], pid[row]), "b": np.minimum(qid[hits], pid[row])}))
-    return pd.concat(found).drop_duplicates()
+            tree = CountTree(counts[left], n[left])
+            for a, b in tree.search(counts[left], n[left], counts[right], n[right]):
+                a, b = right[a], left[b]
+                differ = components[a] != components[b]
+                pairs.append(np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], 1)[differ])
+        yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -184,7 +200,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
               .join(first.select("doc_id", "n", "counts"), "doc_id")
               .select("cell", "doc_id", "component", "n", "counts", "chunk",
                       F.least("chunk", "with").alias("i"), F.greatest("chunk", "with").alias("j")))
-    late = spread.groupBy("cell", "i", "j").applyInPandas(_search_cell, "a bigint, b bigint").distinct()
+    late = (spread.repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
+            .mapInPandas(_search_cells, "a bigint, b bigint").distinct())
     more = _verified(late, docs)
     known_links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(known_links.unionByName(more))
