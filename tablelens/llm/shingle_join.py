@@ -18,7 +18,7 @@ from tablelens.session import materialize
 # Two documents link if 100 * shared shingles >= SIMILARITY * shingles of either.
 SIMILARITY = 75
 # Coordinates of a document's point: shingles are hashed into so many groups and counted.
-GROUPS = 64
+GROUPS = 256
 # Cells: least hashes, ROWS at a time, BANDS times. A linked pair shares none of them with
 # probability (1 - 0.75 ** ROWS) ** BANDS, about 6e-9.
 BANDS, ROWS = 50, 4
