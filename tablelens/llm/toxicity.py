@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Most labelled documents that a model is fitted on.
-SAMPLE_DOCUMENTS = 5000
+SAMPLE_DOCUMENTS = 4000
 # A feature marks words as toxic if so many toxic documents hold it, at least this part of them all,
 # and if toxic ones are this share of the documents that do.
 MIN_TOXIC_DOCUMENTS = 8
@@ -119,7 +119,8 @@ class ToxicTagger:
 
 def fit_tagger(texts: list[str], toxic: list[int]) -> ToxicTagger:
     """Fit on labelled documents. Without any toxic one the model finds nothing toxic."""
-    words = [_WORD.findall(x) for x in texts]
+    same: dict[str, str] = {}  # one copy of each word keeps the sample small in memory
+    words = [[same.setdefault(w, w) for w in _WORD.findall(x)] for x in texts]
     marks = toxic_features(words, toxic)
     labelled, plain = [], []
     for doc, label in zip(words, toxic, strict=True):
