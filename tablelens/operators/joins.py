@@ -18,7 +18,7 @@ def estimated_bytes(df: DataFrame) -> int:
     parts = [F.count(F.lit(1)) * 16]
     for f in df.schema.fields:
         if isinstance(f.dataType, StringType):
-            parts.append(F.coalesce(F.sum(F.length(F.col(f"`{f.name}`"))), F.lit(0)))
+            parts.append(F.coalesce(F.sum(F.octet_length(F.col(f"`{f.name}`"))), F.lit(0)))
         else:
             parts.append(F.count(F.lit(1)) * 8)
     total = parts[0]

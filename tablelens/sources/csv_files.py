@@ -39,6 +39,8 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("nullValue", "").option("emptyValue", "")
            .option("enforceSchema", True)
+           # All columns are parsed whichever are read, so the same records count as malformed.
+           .option("columnPruning", False)
            .csv(path))
     names = [name for name, _ in MOVIES_FIELDS]
     extra = [c for c in raw.columns if c not in names and c != CORRUPT]

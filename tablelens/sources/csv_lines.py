@@ -29,11 +29,12 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIRST_PLAIN = r'(?:[^",][^,]*)?'
 _NEXT_PLAIN = r'(?:[^", ][^,]*)?'
 # A well-formed line: fields separated by a comma and optional spaces.
-_LINE = rf'^(?:{_QUOTED}|{_FIRST_PLAIN})(?:, *(?:{_QUOTED}|{_NEXT_PLAIN}))*$'
-# One field per match, the separator consumed with it.
-_TOKEN = rf'(?:^|, *)({_QUOTED}|[^,]*)'
-_WHOLE = r'^[+-]?[0-9]+$'
-_DECIMAL = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$'
+_LINE = rf'^(?:{_QUOTED}|{_FIRST_PLAIN})(?:, *(?:{_QUOTED}|{_NEXT_PLAIN}))*+\z'
+_FIRST_TOKEN = rf'^({_QUOTED}|[^,]*)'
+# Each later field with the separator before it.
+_NEXT_TOKEN = rf', *({_QUOTED}|[^,]*)'
+_WHOLE = r'^[+-]?[0-9]+\z'
+_DECIMAL = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z'
 
 
 
@@ -58,7 +59,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike("^ *$"))
     well_formed = F.col("line").rlike(_LINE)
-    tokens = F.when(well_formed, F.regexp_extract_all(F.col("line"), F.lit(_TOKEN), 1))
+    first = F.regexp_extract("line", _FIRST_TOKEN, 1)
+    later = F.regexp_extract_all(F.substr(F.col("line"), F.length(first) + 1), F.lit(_NEXT_TOKEN), 1)
+    tokens = F.when(well_formed, F.concat(F.array(first), later))
     staged = data.select("file_name", "line_no", "line", well_formed.alias("__ok"),
                          tokens.alias("__tok"))
     names = [name for name, _ in MOVIES_FIELDS]

@@ -71,11 +71,9 @@ def country_table(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return country_table_from_state(group_state(film_contributions(ratings, movies)))
 
 
-def _snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.schema(_STATE_SCHEMA).parquet(f"{root}/state/batch_id={batch_id}")
-    except AnalysisException:
-        return None
+def _snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """A written state; fails if it is missing, as going on without it would lose groups."""
+    return spark.read.schema(_STATE_SCHEMA).parquet(f"{root}/state/batch_id={batch_id}")
 
 
 def next_state(previous: DataFrame | None, changed: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_streams_over_empty_sources(spark, scratch):
     start_rating_stream(read_ratings_stream(spark, ratings_src + "/*"), movies, scratch + "/out2",
                         scratch + "/p2").awaitTermination()
     assert latest_table(spark, scratch + "/out2").columns == ["first_country", "n_films", "mean_vote"]
+
+
+def test_lines_with_many_commas_empty_first_fields_and_line_ends(spark):
+    lines = [HEADER, "," * 200_000, _line("0="), _line("15=120\r"), _line("21=2\r"), _line()]
+    parsed = {r.line_no: r for r in parse_lines(_lines(spark, lines)).collect()}
+    assert parsed[2].reason == "expected 22 fields, found 200001"
+    assert parsed[3].reason is None and parsed[3].imdb_title_id is None
+    assert parsed[4].reason == "duration or votes is not a whole number"
+    assert parsed[6].reason is None

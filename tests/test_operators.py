@@ -361,3 +361,24 @@ def test_exact_describe_against_fractions(spark):
         assert (r.q25, r.median, r.q75) == tuple(
             half_even(quantile(Fraction(q, 4)), 2) for q in (1, 2, 3))
         assert (r.min, r.max) == (float(vals[0]), float(vals[-1]))
+
+
+def test_deviation_halfway_between_two_roundings_goes_to_the_even_one(spark):
+    from tablelens.operators.stats import exact_describe
+
+    # One value 2d above three equal ones has a deviation of exactly d: here 1.35 and 1.45.
+    for top, expected in ((3.7, 1.4), (3.9, 1.4)):
+        values = [1.0, 1.0, 1.0, top]
+        rows = spark.createDataFrame([("a", v) for v in values], "g string, v double")
+        assert exact_describe(rows, "v", ["g"], 1, 1).first()["std"] == expected
+
+
+def test_country_volume_summary_describes_films_per_country(spark, sf001):
+    from tablelens.plans.films import films_table
+    from tablelens.plans.jobs import country_volume_summary
+
+    films = films_table(spark, sf001).toPandas()
+    sizes = films.groupby("first_country", dropna=False).size().astype(float)
+    found = country_volume_summary(spark, sf001).first()
+    expected = [sizes.size, sizes.mean(), sizes.std(), sizes.min(), *sizes.quantile([0.25, 0.5, 0.75]), sizes.max()]
+    assert list(found) == pytest.approx(expected)
