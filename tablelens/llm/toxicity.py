@@ -43,7 +43,15 @@ def toxic_features(words: list[list[str]], toxic: list[int]) -> set[str]:
         if label:
             bad.update(own)
     least = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_PART * sum(toxic))
-    return {f for f, n in bad.items() if n >= least and n >= MIN_TOXIC_SHARE * held[f]}
+    marks = {f for f, n in bad.items() if n >= least and n >= MIN_TOXIC_SHARE * held[f]}
+    # Copies of one toxic document repeat its other words too, but always after the same word.
+    before: dict[str, set[str]] = {f: set() for f in marks}
+    for doc, label in zip(words, toxic, strict=True):
+        if label:
+            for last, word in zip(["", *doc], doc, strict=False):
+                for f in marks.intersection(features(word)):
+                    before[f].add(last)
+    return {f for f in marks if len(before[f]) >= least}
 
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
