@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -30,6 +30,7 @@ from tablelens.operators.stats import (
     exact_describe,
     outlier_rows,
 )
+from tablelens.session import materialize
 
 RATING_SCALE = 1
 MINUTES_SCALE = 0
@@ -98,6 +99,35 @@ def film_correlations(films: DataFrame) -> DataFrame:
     return correlation_matrix(films, numeric_columns(films))
 
 
+def top_films_by_decade(films: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` best-rated films of each decade, ties by votes, then title id.
+
+    Spark cuts each task's rows to the first ``k`` of a decade before it shuffles them.
+    """
+    once = (films.where(F.col("decade").isNotNull())
+            .select("decade", "imdb_title_id", "title", "avg_vote", "votes").dropDuplicates(["imdb_title_id"]))
+    best = Window.partitionBy("decade").orderBy(F.desc("avg_vote"), F.desc("votes"), "imdb_title_id")
+    return (once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("decade", F.col("rank").cast("bigint").alias("rank"), "imdb_title_id", "title", "avg_vote", "votes"))
+
+
+def gross_by_rating(films: DataFrame) -> DataFrame:
+    """Worldwide box office in dollars per rounded rating: mean and box-plot statistics.
+
+    Other currencies and texts that aren't an amount count as films without a gross.
+    """
+    digits = F.regexp_extract("worlwide_gross_income", r"^\$ *([0-9]+)\z", 1)
+    rows = films.select("round_vote", F.when(digits != "", digits).cast("decimal(18,0)").alias("gross"))
+    means = rows.groupBy("round_vote").agg(
+        F.count(F.lit(1)).alias("n_films"), F.count("gross").alias("n_gross"),
+        (F.sum("gross").cast("double") / F.nullif(F.count("gross"), F.lit(0))).alias("mean_gross"))
+    # Amounts hardly repeat, so the ranking is spread over tasks.
+    boxes = box_stats(rows, "gross", ["round_vote"], 0, spread=True).drop("n")
+    return means.join(boxes, "round_vote", "left").select(
+        "round_vote", "n_films", "n_gross", "mean_gross", "q1", "median", "q3", "whisker_lo", "whisker_hi",
+        F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers"))
+
+
 # -- running time --------------------------------------------------------------------------
 
 def duration_summary(films: DataFrame) -> DataFrame:
@@ -296,6 +326,25 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
         (F.col("__l.v") - F.col("__f.v")).alias("total_votes_change"))
 
 
+def late_rating_rows(arrivals: DataFrame) -> DataFrame:
+    """Rating rows that arrived after a later-stamped one, with that stamp and the delay in seconds.
+
+    Rows are range-partitioned by arrival and written once. Each slice keeps its own running latest
+    stamp, and one row per slice carries the latest stamp of all slices before it.
+    """
+    slices = materialize(arrivals.repartitionByRange("arrival_no").select(
+        "*", F.spark_partition_id().alias("__slice")), "arrivals")
+    earlier = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.groupBy("__slice").agg(F.max("retrieved_at").alias("__top")).select(
+        "__slice", F.max("__top").over(earlier).alias("__carried"))
+    before = Window.partitionBy("__slice").orderBy("arrival_no").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("retrieved_at").over(before), "__carried")
+    rows = slices.join(F.broadcast(carried), "__slice").withColumn("latest_before", latest)
+    delay = F.unix_micros("latest_before") - F.unix_micros("retrieved_at")
+    return rows.where(F.col("latest_before") > F.col("retrieved_at")).select(
+        "arrival_no", "imdb_title_id", "retrieved_at", "latest_before", (delay / 1e6).alias("late_seconds"))
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One ratings row per title: its most recent scrape (repeats and older scrapes dropped).
 

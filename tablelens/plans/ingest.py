@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tablelens.plans.films import credit_fill, release_fields, strip_text_columns
 from tablelens.plans.model import ELASTIC_NET, fit_rating_model, score_rows
+from tablelens.plans.refresh import latest_exports, refreshed_catalogue, title_changes
 from tablelens.session import materialize
 from tablelens.sources.catalogue import read_table
 from tablelens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
+from tablelens.sources.csv_records import join_records
+from tablelens.sources.rating_lines import parse_rating_lines
 
 _lock = threading.Lock()
 _parsed: dict[tuple[str, str], DataFrame] = {}
@@ -37,6 +40,29 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(parsed_export(spark, data_dir))
 
 
+def ratings_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rating rows of the ratings exports, whatever each file's column order; rejected lines
+    are written beside them with the reason."""
+    lines = read_table(spark, data_dir, "rating_csv_lines")
+    parsed = materialize(parse_rating_lines(lines), "ratings_ingest")
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def multiline_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed catalogue rows of exports whose quoted fields hold line breaks; rejected records are
+    written beside them with the reason."""
+    records = join_records(read_table(spark, data_dir, "movie_export_lines"))
+    return accepted_rows(materialize(parse_lines(records), "multiline_ingest"))
+
+
+def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalogue with the new exports taken in; return what changed for each title."""
+    movies = read_table(spark, data_dir, "movies")
+    exported = materialize(latest_exports(multiline_csv_ingest(spark, data_dir)), "latest_exports")
+    materialize(refreshed_catalogue(movies, exported), "refreshed_catalogue")
+    return title_changes(movies, exported)
+
+
 def clean_new_titles(rows: DataFrame) -> DataFrame:
     """Clean ingested rows the way the catalogue is cleaned: strip, parse dates, fill credits."""
     return credit_fill(release_fields(strip_text_columns(rows)))

@@ -355,3 +355,18 @@ def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent rating scrape of every title."""
     return A.latest_ratings(read_table(spark, data_dir, "ratings"))
+
+
+def top_films_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-rated films of each release decade."""
+    return A.top_films_by_decade(films_table(spark, data_dir))
+
+
+def gross_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide box office in dollars per rounded film rating: mean and box-plot statistics."""
+    return A.gross_by_rating(films_table(spark, data_dir))
+
+
+def late_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows that arrived after later-stamped ones, with their delay."""
+    return A.late_rating_rows(read_table(spark, data_dir, "rating_arrivals"))

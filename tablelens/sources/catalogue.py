@@ -52,6 +52,9 @@ SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "title_fixes": TITLE_FIXES_SCHEMA,
     "movie_csv_lines": CSV_LINES_SCHEMA,
+    "movie_export_lines": CSV_LINES_SCHEMA,
+    "rating_csv_lines": CSV_LINES_SCHEMA,
+    "rating_arrivals": "arrival_no bigint, imdb_title_id string, retrieved_at timestamp",
 }
 
 

@@ -20,9 +20,9 @@ from tablelens.sources.csv_lines import (
     DECIMAL_FIELDS,
     NULL_TOKENS,
     WHOLE_FIELDS,
-    _DECIMAL,
-    _WHOLE,
-    _not_matching,
+    DECIMAL_NUMBER,
+    WHOLE_NUMBER,
+    not_matching,
 )
 
 CORRUPT = "_corrupt_record"
@@ -46,8 +46,8 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     extra = [c for c in raw.columns if c not in names and c != CORRUPT]
     cleaned = raw.select(*extra, F.col(CORRUPT),
                          *[F.when(~F.col(n).isin(*NULL_TOKENS), F.col(n)).alias(n) for n in names])
-    bad_whole = F.greatest(*[_not_matching(F.col(c), _WHOLE, "bigint") for c in WHOLE_FIELDS])
-    bad_decimal = F.greatest(*[_not_matching(F.col(c), _DECIMAL, "double") for c in DECIMAL_FIELDS])
+    bad_whole = F.greatest(*[not_matching(F.col(c), WHOLE_NUMBER, "bigint") for c in WHOLE_FIELDS])
+    bad_decimal = F.greatest(*[not_matching(F.col(c), DECIMAL_NUMBER, "double") for c in DECIMAL_FIELDS])
     reason = (F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed record"))
               .when(bad_whole, F.lit("duration or votes is not a whole number"))
               .when(bad_decimal,

@@ -33,23 +33,30 @@ _LINE = rf'^(?:{_QUOTED}|{_FIRST_PLAIN})(?:, *(?:{_QUOTED}|{_NEXT_PLAIN}))*+\z'
 _FIRST_TOKEN = rf'^({_QUOTED}|[^,]*)'
 # Each later field with the separator before it.
 _NEXT_TOKEN = rf', *({_QUOTED}|[^,]*)'
-_WHOLE = r'^[+-]?[0-9]+\z'
-_DECIMAL = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z'
+WHOLE_NUMBER = r'^[+-]?[0-9]+\z'
+DECIMAL_NUMBER = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z'
 
 
 
-def _unquote(tok: Column) -> Column:
+def unquote(tok: Column) -> Column:
     inner = F.regexp_replace(F.substring(tok, 2, F.length(tok) - 2), '""', '"')
     text = F.when(tok.startswith('"'), inner).otherwise(tok)
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
-def _not_matching(c: Column, pattern: str, kind: str) -> Column:
+def not_matching(c: Column, pattern: str, kind: str) -> Column:
     """True when a present field fails the pattern or does not fit the type."""
     return F.coalesce(c.isNotNull() & (~c.rlike(pattern) | c.try_cast(kind).isNull()),
                       F.lit(False))
 
 
+def line_tokens(line: Column) -> Column:
+    """The fields of a well-formed line, still quoted; NULL for any other line."""
+    first = F.regexp_extract(line, _FIRST_TOKEN, 1)
+    later = F.regexp_extract_all(F.substr(line, F.length(first) + 1), F.lit(_NEXT_TOKEN), 1)
+    return F.when(line.rlike(_LINE), F.concat(F.array(first), later))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge every data line: columns file_name, line_no, line, reason (NULL when accepted)
     and the 22 typed catalogue fields (NULL when rejected). Header and blank lines are dropped.
@@ -57,21 +64,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The work is split into projections (tokens, unquoted fields, verdict, typed fields) so
     each stays small enough for whole-stage code generation.
     """
-    data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike("^ *$"))
-    well_formed = F.col("line").rlike(_LINE)
-    first = F.regexp_extract("line", _FIRST_TOKEN, 1)
-    later = F.regexp_extract_all(F.substr(F.col("line"), F.length(first) + 1), F.lit(_NEXT_TOKEN), 1)
-    tokens = F.when(well_formed, F.concat(F.array(first), later))
-    staged = data.select("file_name", "line_no", "line", well_formed.alias("__ok"),
-                         tokens.alias("__tok"))
+    data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^ *\z"))
+    staged = data.select("file_name", "line_no", "line", F.col("line").rlike(_LINE).alias("__ok"),
+                         line_tokens(F.col("line")).alias("__tok"))
     names = [name for name, _ in MOVIES_FIELDS]
     unquoted = staged.select("file_name", "line_no", "line", "__ok",
                              F.size("__tok").alias("__n"),
-                             *[_unquote(F.get(F.col("__tok"), i)).alias(f"__f{i}")
+                             *[unquote(F.get(F.col("__tok"), i)).alias(f"__f{i}")
                                for i in range(len(names))])
     field = {name: F.col(f"__f{i}") for i, name in enumerate(names)}
-    bad_whole = F.greatest(*[_not_matching(field[c], _WHOLE, "bigint") for c in WHOLE_FIELDS])
-    bad_decimal = F.greatest(*[_not_matching(field[c], _DECIMAL, "double") for c in DECIMAL_FIELDS])
+    bad_whole = F.greatest(*[not_matching(field[c], WHOLE_NUMBER, "bigint") for c in WHOLE_FIELDS])
+    bad_decimal = F.greatest(*[not_matching(field[c], DECIMAL_NUMBER, "double") for c in DECIMAL_FIELDS])
     reason = (F.when(~F.col("__ok"), F.lit("misplaced or missing quote"))
               .when(F.col("__n") != EXPECTED_FIELDS,
                     F.concat(F.lit("expected 22 fields, found "), F.col("__n").cast("string")))

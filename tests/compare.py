@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["movies", "ratings", "title_fixes", "movie_csv_lines"]
+TABLES = ["movies", "ratings", "title_fixes", "movie_csv_lines", "rating_arrivals"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
