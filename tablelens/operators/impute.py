@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.joins import attach_lookup
-from tablelens.session import materialize
 
 MISSING_LABEL = "nan"
 
@@ -71,20 +70,24 @@ def group_modes(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, value: str, by: Sequence[str], missing_votes: bool = True,
-                keep_original: str | None = None, weight: str | None = None,
-                write_lookup: bool = False, broadcast_limit: int | None = None) -> DataFrame:
+                keep_original: str | None = None, weight: str | None = None) -> DataFrame:
     """Fill missing ``value`` with the mode of its group; present values never change.
 
     ``keep_original`` names a column that receives the value before filling. The per-group
     mode table is joined back null-safely (rows with a missing group key form one group).
-    With ``write_lookup`` the mode table (one row per group) is written to the checkpoint
-    folder first, so that its size can be checked before choosing a broadcast
-    (``broadcast_limit`` bytes) and the rows are not shuffled to meet it.
     """
-    modes = group_mode(df, by, value, missing_votes=missing_votes, mode_col="__mode",
-                       count_col="__mode_count", weight=weight).drop("__mode_count")
-    if write_lookup:
-        modes = materialize(modes, f"{value}_modes")
+    modes = group_mode(df, by, value, missing_votes=missing_votes, weight=weight)
+    return fill_from_modes(df, value, by, modes, keep_original)
+
+
+def fill_from_modes(df: DataFrame, value: str, by: Sequence[str], modes: DataFrame,
+                    keep_original: str | None = None, broadcast_limit: int | None = None) -> DataFrame:
+    """Fill missing ``value`` from a table with one ``mode`` per group, as ``impute_mode`` does.
+
+    The table may come from other, narrower rows than ``df``. A written one can be measured:
+    up to ``broadcast_limit`` bytes it is broadcast, and ``df`` isn't shuffled to meet it.
+    """
+    modes = modes.select(*by, F.col("mode").alias("__mode"))
     out = df
     if keep_original:
         out = out.withColumn(keep_original, F.col(value))

@@ -7,12 +7,11 @@ the country, language and genre lists; apply the hand-kept title fixes; parse ye
 publication date leniently and derive month and decade; round the rating; band the running
 time into ten-minute steps; fill missing director and writer credits.
 
-The whole chain is one lazy plan. Title fixes are applied to the stripped catalogue rows before
-they meet the rating rows (fixes touch only date and year, which nothing before them reads),
-and both joins are keyed on the stripped title id, so they share one hash partitioning. The
-two mode tables and the main path share the join's shuffles through exchange reuse. The result is written once per session
-to the checkpoint folder, so every report afterwards is a column-pruned scan of a table whose
-lineage is already cut.
+Title fixes are applied to the stripped catalogue rows before they meet the rating rows (fixes
+touch only date and year, which nothing before them reads), and both joins are keyed on the
+stripped title id, so they share one hash partitioning. The modes come from three narrow columns
+and the number of rating rows of each title, so full-width rows are written only once: as the
+film table, in the checkpoint folder. Every report afterwards is a column-pruned scan of it.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql.types import StringType
 from tablelens.functions.dates import parse_partial_date, parse_whole_number
 from tablelens.functions.numbers import floor_to_multiple
 from tablelens.functions.text import list_first, list_length, strip_whitespace
-from tablelens.operators.impute import impute_mode
+from tablelens.operators.impute import fill_from_modes, group_mode, impute_mode
 from tablelens.operators.joins import DEFAULT_BROADCAST_LIMIT
 from tablelens.operators.patches import apply_patches
 from tablelens.session import materialize
@@ -86,26 +85,39 @@ def apply_title_fixes(movies: DataFrame, fixes: DataFrame) -> DataFrame:
     return apply_patches(movies, fixes, "imdb_title_id", ["date_published", "year"])
 
 
-def impute_country_language(joined_stripped: DataFrame, staged: bool = False) -> DataFrame:
-    """Country by production company, then language by the filled country text.
+def impute_country_language(joined_stripped: DataFrame) -> DataFrame:
+    """Country by production company, then language by the filled country text."""
+    by_company = impute_mode(joined_stripped, "country", ["production_company"],
+                             keep_original="country_before")
+    return impute_mode(by_company, "language", ["country"], keep_original="language_before")
+
 
-    ``staged`` writes each mode table and broadcasts it only when its measured size allows.
+def imputation_modes(catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
+    """Written tables of each company's modal country and each filled country's modal language.
+
+    Every film row has a vote. As only three of its columns matter, catalogue rows vote with the
+    number of rating rows of their title and are reduced to distinct triples at once.
     """
-    opts = {"write_lookup": True, "broadcast_limit": DEFAULT_BROADCAST_LIMIT} if staged else {}
-    by_company = impute_mode(joined_stripped, "country", ["production_company"],
-                             keep_original="country_before", **opts)
-    return impute_mode(by_company, "language", ["country"], keep_original="language_before",
-                       **opts)
+    n_ratings = catalogue.ratings.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("n"))
+    triple = ["production_company", "country", "language"]
+    narrow = catalogue.movies.select(
+        "imdb_title_id", *[strip_whitespace(F.col(c)).alias(c) for c in triple])
+    votes = materialize(narrow.join(n_ratings, "imdb_title_id").groupBy(*triple).agg(
+        F.sum("n").alias("n_films")), "imputation_votes")
+    countries = materialize(group_mode(votes, ["production_company"], "country", weight="n_films"),
+                            "country_modes")
+    filled = fill_from_modes(votes, "country", ["production_company"], countries)
+    languages = materialize(group_mode(filled, ["country"], "language", weight="n_films"),
+                            "language_modes")
+    return countries, languages
 
 
 def build_film_stage(catalogue: Catalogue, staged: bool = False) -> DataFrame:
     """The cleaned film table plus the audit columns.
 
-    By default one lazy plan. ``staged`` is the plan for large inputs: the joined, fixed rows
-    are written once (both mode tables and the main path read them instead of recomputing
-    the joins), and each mode table is written and size-checked before it is joined back, so
-    that a small one is broadcast and the film rows are never re-shuffled by company or
-    country.
+    By default one lazy plan. ``staged`` is the plan for large inputs: both mode tables are built
+    from narrow rows, written and measured before they are joined on, so that small ones are
+    broadcast and the film rows are never re-shuffled by company or country.
     """
     text_cols = [name for name, kind in MOVIES_FIELDS if kind == "string" and name != "imdb_title_id"]
     movies = catalogue.movies.select(
@@ -126,9 +138,14 @@ def build_film_stage(catalogue: Catalogue, staged: bool = False) -> DataFrame:
     joined = fixed.join(ratings, (fixed["imdb_title_id"] == ratings["__r_id"]) & same_raw, "inner")
     joined = joined.select(*MOVIE_COLUMNS, *RATING_COLUMNS[1:])
     if staged:
-        joined = materialize(joined, "joined")
-    filled = list_features(impute_country_language(joined, staged))
-    typed = release_fields(filled).withColumns({
+        countries, languages = imputation_modes(catalogue)
+        filled = fill_from_modes(joined, "country", ["production_company"], countries,
+                                 "country_before", DEFAULT_BROADCAST_LIMIT)
+        filled = fill_from_modes(filled, "language", ["country"], languages,
+                                 "language_before", DEFAULT_BROADCAST_LIMIT)
+    else:
+        filled = impute_country_language(joined)
+    typed = release_fields(list_features(filled)).withColumns({
         "round_vote": F.rint(F.col("avg_vote")).cast("bigint"),
         "duration_rounded": floor_to_multiple(F.col("duration"), 10),
     })

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.plans.films import credit_fill, release_fields, strip_text_columns
-from tablelens.plans.model import ELASTIC_NET, fit_rating_model, score_rows
+from tablelens.plans.model import ELASTIC_NET, fit_rating_model, load_rating_model, score_rows
 from tablelens.plans.refresh import latest_exports, refreshed_catalogue, title_changes
 from tablelens.session import materialize
 from tablelens.sources.catalogue import read_table
@@ -68,10 +68,12 @@ def clean_new_titles(rows: DataFrame) -> DataFrame:
     return credit_fill(release_fields(strip_text_columns(rows)))
 
 
-def score_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_titles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predict the rating of every title of the CSV export with the stored elastic-net model
-    and its vocabularies; the scored titles are written and returned."""
-    fitted = fit_rating_model(spark, data_dir, **ELASTIC_NET)
+    and its vocabularies; the scored titles are written and returned. ``model_path`` names a model
+    saved by an earlier application; without it the model of this application is used."""
+    fitted = (load_rating_model(spark, model_path) if model_path
+              else fit_rating_model(spark, data_dir, **ELASTIC_NET))
     rows = clean_new_titles(catalogue_csv_ingest(spark, data_dir))
     scored = score_rows(fitted, rows).select(
         "file_name", "line_no", "imdb_title_id",

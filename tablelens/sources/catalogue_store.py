@@ -10,6 +10,8 @@ job that is still reading it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,41 +19,48 @@ from tablelens.operators.patches import apply_patches
 from tablelens.session import materialize
 
 BUCKET = "title_bucket"
+# The number of buckets is the outer partition column, so that it is stored with the table.
+BUCKETS = "title_buckets"
+# A correction rewrites whole buckets: about this many rows for one title, however large the table.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def title_bucket(title_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(title_id), F.lit(buckets)).cast("int")
 
 
-def write_catalogue(movies: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store the catalogue partitioned by title bucket.
+def write_catalogue(movies: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Store the catalogue partitioned by title bucket, by default one for each million rows.
 
     The rebalance hint clusters rows by bucket before the write (adaptive execution splits
     oversized buckets and merges small ones), so each bucket gets a few files rather than one
     small file from every task.
     """
-    (movies.withColumn(BUCKET, title_bucket(F.col("imdb_title_id"), buckets))
+    if buckets is None:
+        buckets = max(1, math.ceil(movies.count() / ROWS_PER_BUCKET))
+    (movies.withColumns({BUCKETS: F.lit(buckets), BUCKET: title_bucket(F.col("imdb_title_id"), buckets)})
      .hint("rebalance", BUCKET)
-     .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
+     .write.mode("errorifexists").partitionBy(BUCKETS, BUCKET).parquet(path))
 
 
 def read_catalogue(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def update_titles(spark: SparkSession, path: str, fixes: DataFrame, columns: list[str],
-                  buckets: int = 64) -> int:
+def update_titles(spark: SparkSession, path: str, fixes: DataFrame, columns: list[str]) -> int:
     """Apply ``fixes`` (one row per title id; NULL keeps the old value) to ``columns`` of the
     stored catalogue in place. Returns the number of partitions rewritten."""
-    keys = fixes.select(title_bucket(F.col("imdb_title_id"), buckets).alias(BUCKET)).distinct()
+    stored = spark.read.parquet(path)
+    if BUCKETS not in stored.columns or not (layout := stored.select(BUCKETS).first()):
+        return 0  # An empty table has no partitions.
+    keys = fixes.select(title_bucket(F.col("imdb_title_id"), layout[BUCKETS]).alias(BUCKET)).distinct()
     touched = sorted(r[BUCKET] for r in keys.collect())
     if not touched:
         return 0
-    stored = spark.read.parquet(path)
     affected = stored.where(F.col(BUCKET).isin(touched))
     corrected = materialize(apply_patches(affected, fixes, "imdb_title_id", columns),
                             "catalogue_update")
     (corrected.hint("rebalance", BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+     .partitionBy(BUCKETS, BUCKET).parquet(path))
     return len(touched)

@@ -1,13 +1,10 @@
-"""Read catalogue CSV export files with Spark's CSV reader.
-
-Files have a header line and follow the export dialect: double-quoted fields with doubled
-quotes inside, optional spaces after a comma, and the missing-value tokens of ``NULL_TOKENS``.
-Every field is read as text first; tokens then become NULL and the numeric fields are checked
-and typed exactly as the line parser does. Records the reader cannot split into the 22 fields
-land in ``_corrupt_record``; together with failed numeric checks they form the rejects.
-Unlike the line parser this scans files directly and splits large files across tasks. The
-reader's leading-space skip also drops tabs and other whitespace after a comma, where the line
-dialect drops only spaces; after ``strip_text_columns`` the two give the same rows.
+"""Read catalogue CSV export files: a file, a folder or a glob.
+
+Files have a header line and follow the dialect of ``csv_lines``. Where every record is one line,
+files are read as text and judged by the same rules as stored export lines; large files are split
+across tasks. With ``multi_line`` quoted fields may hold line breaks. Spark's CSV reader then finds
+the records, one task for each file; it is more lenient: it skips any white space after a comma,
+not only spaces, and keeps stray quotes as text.
 """
 
 from __future__ import annotations
@@ -22,23 +19,35 @@ from tablelens.sources.csv_lines import (
     WHOLE_FIELDS,
     DECIMAL_NUMBER,
     WHOLE_NUMBER,
+    judge_lines,
     not_matching,
 )
 
 CORRUPT = "_corrupt_record"
 
 
-def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed catalogue rows plus ``reason`` (NULL for accepted rows) and the raw record of
-    rejected ones. ``path`` may be a file, a folder or a glob; folder partitions such as
-    ``file_name=...`` become columns."""
+def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Typed catalogue rows plus ``reason`` (NULL for accepted rows) and the raw ``record`` of
+    rejected ones. Folder partitions such as ``file_name=...`` become columns."""
+    if multi_line:
+        return _read_records(spark, path)
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    extra = [c for c in lines.columns if c != "line"]
+    names = [name for name, _ in MOVIES_FIELDS]
+    # A file's header is the line that names the columns, quoted or not.
+    header = F.regexp_replace("line", '[" ]', "") == ",".join(names)
+    judged = judge_lines(lines.where(~header), extra)
+    return judged.select(*extra, "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("record"), *names)
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
     text_schema = ddl([(name, "string") for name, _ in MOVIES_FIELDS] + [(CORRUPT, "string")])
     raw = (spark.read.schema(text_schema)
            .option("header", True).option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", False)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("nullValue", "").option("emptyValue", "")
-           .option("enforceSchema", True)
+           .option("enforceSchema", True).option("multiLine", True)
            # All columns are parsed whichever are read, so the same records count as malformed.
            .option("columnPruning", False)
            .csv(path))

@@ -59,16 +59,21 @@ def line_tokens(line: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge every data line: columns file_name, line_no, line, reason (NULL when accepted)
-    and the 22 typed catalogue fields (NULL when rejected). Header and blank lines are dropped.
+    and the 22 typed catalogue fields (NULL when rejected). Header and blank lines are dropped."""
+    return judge_lines(lines.where(F.col("line_no") != 1), ["file_name", "line_no"])
+
+
+def judge_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """``parse_lines`` for lines without their headers, identified by the columns ``keys``.
 
     The work is split into projections (tokens, unquoted fields, verdict, typed fields) so
     each stays small enough for whole-stage code generation.
     """
-    data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^ *\z"))
-    staged = data.select("file_name", "line_no", "line", F.col("line").rlike(_LINE).alias("__ok"),
+    data = lines.where(~F.col("line").rlike(r"^ *\z"))
+    staged = data.select(*keys, "line", F.col("line").rlike(_LINE).alias("__ok"),
                          line_tokens(F.col("line")).alias("__tok"))
     names = [name for name, _ in MOVIES_FIELDS]
-    unquoted = staged.select("file_name", "line_no", "line", "__ok",
+    unquoted = staged.select(*keys, "line", "__ok",
                              F.size("__tok").alias("__n"),
                              *[unquote(F.get(F.col("__tok"), i)).alias(f"__f{i}")
                                for i in range(len(names))])
@@ -84,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     judged = unquoted.select("*", reason.alias("reason"))
     typed = [F.when(F.col("reason").isNull(), field[name].try_cast(kind)).alias(name)
              for name, kind in MOVIES_FIELDS]
-    return judged.select("file_name", "line_no", "line", "reason", *typed)
+    return judged.select(*keys, "line", "reason", *typed)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

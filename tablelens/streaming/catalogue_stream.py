@@ -59,10 +59,11 @@ def ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame
     return out[0], out[1]
 
 
-def catalogue_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingest stream over the stored export lines until all are processed; return the
-    accepted rows."""
-    out = work_path(spark, "csv_stream")
+    accepted rows. Called again with the same ``output_dir`` it takes in only new lines; without
+    one it starts afresh under the checkpoint folder."""
+    out = output_dir or work_path(spark, "csv_stream")
     query = start_csv_ingest(read_lines_stream(spark, stream_path(data_dir, "movie_csv_lines")),
                              out, f"{out}/_progress")
     query.awaitTermination()

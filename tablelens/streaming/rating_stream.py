@@ -133,10 +133,11 @@ def latest_table(spark: SparkSession, output_dir: str) -> DataFrame:
     return written.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def country_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_rating_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the rating stream over the stored ratings until all rows are processed; return the
-    running per-country table as it stands at the end."""
-    out = work_path(spark, "rating_stream")
+    running per-country table as it stands at the end. Called again with the same ``output_dir``
+    it counts only new rows; without one it starts afresh under the checkpoint folder."""
+    out = output_dir or work_path(spark, "rating_stream")
     movies = read_table(spark, data_dir, "movies")
     query = start_rating_stream(read_ratings_stream(spark, stream_path(data_dir, "ratings")),
                                 movies, out, f"{out}/_progress")

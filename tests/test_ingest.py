@@ -153,3 +153,33 @@ def test_lines_with_many_commas_empty_first_fields_and_line_ends(spark):
     assert parsed[3].reason is None and parsed[3].imdb_title_id is None
     assert parsed[4].reason == "duration or votes is not a whole number"
     assert parsed[6].reason is None
+
+
+def test_jobs_called_again_on_their_output_go_on(spark, sf001, scratch):
+    from tablelens.streaming.catalogue_stream import catalogue_stream_ingest
+    from tablelens.streaming.rating_stream import country_rating_stream
+    for job in (catalogue_stream_ingest, country_rating_stream):
+        out = os.path.join(scratch, job.__name__)
+        first = sorted(map(repr, job(spark, sf001, out).collect()))
+        files = sorted(os.listdir(os.path.join(out, "_progress", "commits")))
+        assert first and sorted(map(repr, job(spark, sf001, out).collect())) == first
+        assert sorted(os.listdir(os.path.join(out, "_progress", "commits"))) == files
+
+
+def test_catalogue_files(spark, scratch):
+    from tablelens.sources.catalogue import MOVIES_FIELDS
+    from tablelens.sources.csv_files import read_catalogue_csv
+    header = ",".join(name for name, _ in MOVIES_FIELDS)
+    # Made-up records; the second has a stray quote.
+    lines = [header, 'tt1, "A, ""b""",' + "," * 19, 'tt2,"bad"quote",' + "," * 19, "", "tt3,short"]
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    rows = read_catalogue_csv(spark, scratch)
+    got = sorted((r.imdb_title_id or "", r.title or "", r.record or "") for r in rows.collect())
+    assert got == sorted(2 * [("tt1", 'A, "b"', ""), ("", "", lines[2]), ("", "", lines[4])])
+    assert rows.count() == 6 and rows.where("reason is null").select("year").count() == 2
+    with open(os.path.join(scratch, "breaks.txt"), "w") as f:
+        f.write(header + '\ntt1,"two\nlines",' + "," * 19 + "\n")
+    several = read_catalogue_csv(spark, os.path.join(scratch, "breaks.txt"), multi_line=True).collect()
+    assert [(r.title, r.reason) for r in several] == [("two\nlines", None)]

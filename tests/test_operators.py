@@ -222,10 +222,10 @@ def test_catalogue_store_updates_in_place(spark, scratch):
                                   "imdb_title_id string, date_published string, year string")
     path = scratch + "/catalogue"
     write_catalogue(movies, path, buckets=8)
-    rewritten = update_titles(spark, path, fixes, ["date_published", "year"], buckets=8)
+    rewritten = update_titles(spark, path, fixes, ["date_published", "year"])
     assert 1 <= rewritten <= 2
     once = sorted(map(tuple, read_catalogue(spark, path, movies.columns).collect()))
-    update_titles(spark, path, fixes, ["date_published", "year"], buckets=8)
+    update_titles(spark, path, fixes, ["date_published", "year"])
     twice = sorted(map(tuple, read_catalogue(spark, path, movies.columns).collect()))
     assert once == twice and len(once) == 51
     fixed = [r for r in once if r[0] == "tt00000003"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -24,7 +25,7 @@ def test_staged_build_equals_lazy_build(spark, data_root, folder):
     assert lazy.exceptAll(staged).count() == 0 and staged.exceptAll(lazy).count() == 0
 
 
-def test_staged_film_plan_has_no_exchange(spark, sf001):
+def test_staged_film_plan_shuffles_by_title_only(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -32,7 +33,10 @@ def test_staged_film_plan_has_no_exchange(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    # The title id of the catalogue, of its fixes and of the ratings, each table shuffled once.
+    assert sorted(keys) == ["__pk", "__r_id", "imdb_title_id"]
+    assert plan.count("BroadcastHashJoin") == 2
 
 
 def test_country_lookup_filter_reaches_the_scan(spark, sf001):
