@@ -197,3 +197,13 @@ def test_mix_meets_all_targets(spark):
     assert abs(share(out.source.isna()) - 0.5) < 0.04 and abs(share(out.lang == "de") - 0.4) < 0.04
     assert -1 in set(out.doc_id) and out.probability.max() == 1
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_a_rare_value_stays_whole_and_thins_no_others(spark):
+    rows = [(k, "word " * 20, f"s{k % 5}", "en" if k % 4 else "de") for k in range(3000)]
+    docs = spark.createDataFrame([*rows, (-1, "word " * 3, "rare", "en"), (-2, "word", "own", "xx")],
+                                 "doc_id bigint, text string, source string, lang string")
+    out = mixing.mix(docs).toPandas()
+    assert {-1, -2} <= set(out.doc_id) and out.n_tokens.sum() > 0.75 * 60004
+    # Evened out by the power 0.9, a quarter of the text becomes 27.1% of the sample.
+    assert abs(out[out.lang == "de"].n_tokens.sum() / out.n_tokens.sum() - 0.271) < 0.03
