@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 # Most labelled documents that a model is fitted on.
 SAMPLE_DOCUMENTS = 4000
-# A feature marks words as toxic if so many toxic documents hold it, at least this part of them all,
-# and if toxic ones are this share of the documents that do.
+# A feature marks words as toxic if toxic documents are MIN_TOXIC_SHARE of those that hold it, and if
+# they are so many that chance would hardly pick only toxic ones. This takes few of them where toxic
+# documents are rare, so that insults of a small language count; more than MIN_TOXIC_DOCUMENTS and
+# MIN_TOXIC_PART of all toxic documents are never asked for.
+CHANCE = 3e-5
 MIN_TOXIC_DOCUMENTS = 8
 MIN_TOXIC_PART = 0.015
 MIN_TOXIC_SHARE = 0.9
@@ -43,6 +46,8 @@ def toxic_features(words: list[list[str]], toxic: list[int]) -> set[str]:
         if label:
             bad.update(own)
     least = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_PART * sum(toxic))
+    if 0 < sum(toxic) < len(toxic):
+        least = min(least, np.log(CHANCE) / np.log(sum(toxic) / len(toxic)))
     marks = {f for f, n in bad.items() if n >= least and n >= MIN_TOXIC_SHARE * held[f]}
     # Copies of one toxic document repeat its other words too, but always after the same word.
     before: dict[str, set[str]] = {f: set() for f in marks}

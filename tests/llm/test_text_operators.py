@@ -187,6 +187,16 @@ def test_tagger_finds_held_out_toxic_documents():
     assert texts[201][start:end].startswith("vilewort") and spans[-1] == []
 
 
+def test_tagger_learns_each_language():
+    # Made-up insults; the second language has 6 toxic documents among 106.
+    toxic = {"en": lambda k: f"{_text(k, 30)} vilewort {_text(k + 9000, 5)}", "es": lambda k: f"{_text(k, 30)} malapalabra {_text(k + 9000, 5)}"}
+    train = [(toxic["en"](k), 1) for k in range(100)] + [(toxic["es"](k), 1) for k in range(100, 106)] + [(_text(k, 36), 0) for k in range(1000, 1900)]
+    tagger = toxicity.fit_tagger(*map(list, zip(*train, strict=True)))
+    for language, text in toxic.items():
+        scores, _ = tagger.judge([text(k) for k in range(2000, 2020)])
+        assert (scores >= 0.5).mean() > 0.9, language
+
+
 def test_mix_meets_all_targets(spark):
     rows = [(k, "word " * (1 + k % 5), "big" if k % 3 else None, "en" if k % 4 else "de") for k in range(4000)] + [(-1, None, "big", "en")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
