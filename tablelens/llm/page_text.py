@@ -39,11 +39,11 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children", "digest", "n_chars")
+    __slots__ = ("tag", "attributes", "children", "digest", "n_chars", "has_main")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes, self.children = tag, attributes, []
-        self.digest, self.n_chars = b"", 0
+        self.digest, self.n_chars, self.has_main = b"", 0, tag in MAIN
 
 
 class _TreeBuilder(HTMLParser):
@@ -96,6 +96,9 @@ def parse(html: str | None) -> Element:
             else:
                 digest.update(b"\1" + child.digest)
                 element.n_chars += child.n_chars
+                element.has_main |= child.has_main
+        if element.tag in ("script", "style"):
+            element.n_chars = 0  # no reader sees it
         element.digest = digest.digest()
     return builder.root
 
@@ -118,7 +121,7 @@ def _walk(root: Element, templates: frozenset[bytes], main_only: bool) -> Iterat
             if in_main or not main_only:
                 yield item
             continue
-        if _is_outside(item, in_main) or (not in_main and item.tag not in MAIN and item.digest in templates):
+        if _is_outside(item, in_main) or (not in_main and not item.has_main and item.digest in templates):
             continue
         in_main = in_main or item.tag in MAIN
         border = [] if item.tag in INLINE else [("\n", in_main)]
@@ -138,12 +141,15 @@ def main_text(root: Element, templates: frozenset[bytes] = frozenset()) -> str:
 
 
 def subtrees(root: Element) -> set[bytes]:
-    """Digests of the elements around the main content that hold text and less than half of the page's."""
+    """Digests of the elements around the main content that hold text and less than half of the page's.
+
+    An element with the main content somewhere below it is never one of them.
+    """
     found, waiting = set(), [root]
     while waiting:
         element = waiting.pop()
         if element.tag not in MAIN:
-            if element.n_chars and 2 * element.n_chars < root.n_chars and element.tag not in INLINE:
+            if not element.has_main and element.n_chars and 2 * element.n_chars < root.n_chars and element.tag not in INLINE:
                 found.add(element.digest)
             waiting.extend(x for x in element.children if isinstance(x, Element))
     return found

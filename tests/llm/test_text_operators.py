@@ -127,6 +127,13 @@ def test_article_without_site_template(spark):
     assert out[9] == "" and out[10] == "Head\nBody bold"
 
 
+def test_copied_articles_in_a_wrapper_stay():
+    page = "<body><script>{}</script><div id=content><article><p>Copied news.</p></article></div><p>Other words of this page {}</p></body>"
+    roots = [page_text.parse(page.format("x" * 500, k)) for k in range(3)]
+    shared = frozenset(set.intersection(*map(page_text.subtrees, roots)))
+    assert [page_text.main_text(x, shared) for x in roots] == ["Copied news."] * 3
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a", "same"), (2, "http://b c", "same"), (3, None, None), (4, "x", "é" * 1000), (None, "y", "same"), (2, "z", "same")]
     written = web_archives.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), scratch)
