@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tablelens.llm.url_filter import host_of
 from tablelens.session import materialize
 
-# A subtree belongs to the site's template if it is on so many of the host's pages, and on this share of them.
+# A subtree belongs to the site's template if it is on so many of the host's pages, however many it has.
 MIN_PAGES = 3
-MIN_SHARE = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
@@ -131,6 +130,11 @@ def _walk(root: Element, templates: frozenset[bytes], main_only: bool) -> Iterat
         waiting += border
 
 
+def has_main_text(root: Element) -> bool:
+    """Whether an ``article`` or ``main`` element holds text, so that templates don't matter."""
+    return any(not x.isspace() for x in _walk(root, frozenset(), True) if x)
+
+
 def main_text(root: Element, templates: frozenset[bytes] = frozenset()) -> str:
     """Blocks of the article, one on each line, with single spaces inside."""
     for main_only in (True, False):
@@ -155,26 +159,30 @@ def subtrees(root: Element) -> set[bytes]:
     return found
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """For each ``__host`` the ``templates``: digests of element subtrees that many of its pages share."""
-    @F.pandas_udf("array<binary>")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """For each ``__host`` and ``__page`` without article text the ``templates``: digests of its element
+    subtrees that at least ``min_pages`` pages of the host hold."""
+    @F.pandas_udf("digests array<binary>, has_main boolean")
+    def parts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([list(subtrees(parse(x))) for x in batch])
+            found = [(list(subtrees(root)), has_main_text(root)) for root in map(parse, batch)]
+            yield pd.DataFrame(found, columns=["digests", "has_main"])
 
-    counts = pages.groupBy("__host").agg(F.count(F.lit(1)).alias("n_pages"))
-    shared = (pages.select("__host", F.explode(digests("html")).alias("digest")).groupBy("__host", "digest")
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    # A share of the pages bounds how many subtrees of a host can pass.
-    return (shared.join(counts, "__host").where(F.col("n") >= min_share * F.col("n_pages"))
-            .groupBy("__host").agg(F.collect_list("digest").alias("templates")))
+    held = materialize(
+        pages.select("__host", "__page", parts("html").alias("parts"))
+        .select("__host", F.when(~F.col("parts.has_main"), F.col("__page")).alias("__page"), F.explode("parts.digests").alias("digest")),
+        "page-subtrees")
+    shared = held.groupBy("__host", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).drop("n")
+    # Each page gets only its own subtrees, so no row grows with the size of a host.
+    return (held.where(F.col("__page").isNotNull()).distinct().join(shared, ["__host", "digest"])
+            .groupBy("__host", "__page").agg(F.collect_list("digest").alias("templates")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Replace or add ``text``: the article of each page's whole ``html``, from ``url``'s host.
 
-    Element subtrees that recur on many pages of a host are its template and go, as do elements that
-    by their kind, role or name are menus, adverts, forms, comments and so on. What stands in an
+    Element subtrees that recur on ``min_pages`` pages of a host are its template and go, as do
+    elements that by their kind, role or name are menus, adverts, forms, comments and so on. What stands in an
     ``article`` or ``main`` element is never taken for template, since copies of an article and
     sentences that many articles share are still text; a page without such an element gives the text
     of all its other blocks. Character references are decoded and white space becomes single blanks.
@@ -182,16 +190,16 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     A null or empty page, or one without article text, gives an empty text. Pages without a host are
     a site of their own. Repeated rows count as pages each.
     """
-    hosted = pages.withColumn("__host", host_of(F.col("url")))
-    templates = materialize(site_templates(hosted, min_pages, min_share), "site-templates")
+    hosted = pages.withColumns({"__host": host_of(F.col("url")), "__page": F.md5(F.col("html").cast("binary"))})
+    templates = materialize(page_templates(hosted, min_pages), "page-templates")
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, known in batches:
             yield pd.Series([main_text(parse(x), frozenset(() if t is None else map(bytes, t))) for x, t in zip(html, known, strict=True)], dtype=object)
 
-    return (hosted.join(templates.withColumnRenamed("templates", "__templates"), "__host", "left")
-            .withColumn("text", text("html", "__templates")).drop("__templates", "__host"))
+    return (hosted.join(templates.withColumnRenamed("templates", "__templates"), ["__host", "__page"], "left")
+            .withColumn("text", text("html", "__templates")).drop("__templates", "__host", "__page"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

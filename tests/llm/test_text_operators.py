@@ -134,6 +134,13 @@ def test_copied_articles_in_a_wrapper_stay():
     assert [page_text.main_text(x, shared) for x in roots] == ["Copied news."] * 3
 
 
+def test_template_of_a_few_pages_of_a_large_site(spark):
+    rows = [(k, f"http://a.org/{k}", f"<body>{'<div><p>Section notice.</div>' if k < 4 else ''}<section><p>{_text(k, 20)}</section></body>") for k in range(100)]
+    out = {r.page_id: r.text for r in page_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert out == {k: _text(k, 20) for k in range(100)}
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a", "same"), (2, "http://b c", "same"), (3, None, None), (4, "x", "é" * 1000), (None, "y", "same"), (2, "z", "same")]
     written = web_archives.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), scratch)
