@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -9,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ CHANCE = 3e-5
 MIN_TOXIC_DOCUMENTS = 8
 MIN_TOXIC_PART = 0.015
 MIN_TOXIC_SHARE = 0.9
+# The fit sees pieces of so many words: all that hold a toxic one, and at most so many from clean documents.
 WINDOW = 32
 CLEAN_WINDOWS = 4000
 STEPS = 60
@@ -131,22 +134,26 @@ class ToxicTagger:
 
 
 def fit_tagger(texts: list[str], toxic: list[int]) -> ToxicTagger:
-    """Fit on labelled documents. Without any toxic one the model finds nothing toxic."""
+    """Fit on labelled documents. Without any toxic one the model finds nothing toxic.
+
+    Of the clean documents at most ``CLEAN_WINDOWS`` pieces of ``WINDOW`` words are used for the token
+    weights, drawn from all of them by a hash of their words.
+    """
     same: dict[str, str] = {}  # one copy of each word keeps the sample small in memory
     words = [[same.setdefault(w, w) for w in _WORD.findall(x)] for x in texts]
     marks = toxic_features(words, toxic)
-    labelled, plain = [], []
+    labelled = []
     for doc, label in zip(words, toxic, strict=True):
-        for k in range(0, len(doc), WINDOW):
+        for k in range(0, len(doc) if label else 0, WINDOW):
             part = doc[k:k + WINDOW]
-            tags = [bool(label and not marks.isdisjoint(features(w))) for w in part]
+            tags = [not marks.isdisjoint(features(w)) for w in part]
             if any(tags):
                 labelled.append((part, tags))
-            elif not label and len(plain) < CLEAN_WINDOWS:
-                plain.append((part, tags))
     if not labelled:
         return ToxicTagger({}, -20.0, np.zeros((2, 2)))
-    windows = labelled + plain
+    clean = (doc[k:k + WINDOW] for doc, label in zip(words, toxic, strict=True) if not label for k in range(0, len(doc), WINDOW))
+    plain = heapq.nsmallest(CLEAN_WINDOWS, clean, key=lambda part: xxhash.xxh64_intdigest(" ".join(part).encode("utf-8", "replace")))
+    windows = labelled + [(part, [False] * len(part)) for part in plain]
     ids: dict[str, int] = {}
     rows, columns, n = [], [], 0
     for part, _ in windows:
@@ -198,7 +205,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1 or 0); rows without either are left out. Only texts
-    and this label are used.
+    and this label are used. Token weights come from all pieces with toxic words and from at most
+    ``CLEAN_WINDOWS`` pieces drawn over all clean documents.
     """
     chosen = (labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))

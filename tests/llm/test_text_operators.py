@@ -211,6 +211,13 @@ def test_tagger_learns_each_language():
         assert (scores >= 0.5).mean() > 0.9, language
 
 
+def test_clean_pieces_come_from_all_documents(monkeypatch):
+    monkeypatch.setattr(toxicity, "CLEAN_WINDOWS", 20)
+    clean = [" ".join(f"{'abcdefghijklmnopqrst'[k]}x{n}" for n in range(320)) for k in range(20)]
+    tagger = toxicity.fit_tagger([*clean, *(f"{_text(k, 5)} vilewort" for k in range(50))], [0] * 20 + [1] * 50)
+    assert len({f[0] for f in tagger.weights if f[1] == "x"}) > 5
+
+
 def test_mix_meets_all_targets(spark):
     rows = [(k, "word " * (1 + k % 5), "big" if k % 3 else None, "en" if k % 4 else "de") for k in range(4000)] + [(-1, None, "big", "en")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
