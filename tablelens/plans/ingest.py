@@ -14,6 +14,7 @@ from tablelens.session import materialize
 from tablelens.sources.catalogue import read_table
 from tablelens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from tablelens.sources.csv_records import join_records
+from tablelens.sources.csv_types import load_typed
 from tablelens.sources.rating_lines import parse_rating_lines
 
 _lock = threading.Lock()
@@ -55,6 +56,19 @@ def multiline_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(materialize(parse_lines(records), "multiline_ingest"))
 
 
+def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of the three exports, found from all its values, with the counts that
+    decide it. The rows are written with these types, the rejected records beside them."""
+    found = None
+    for source in ("movie_csv_lines", "rating_csv_lines", "movie_export_lines"):
+        lines = read_table(spark, data_dir, source)
+        export = load_typed(join_records(lines) if source == "movie_export_lines" else lines)
+        materialize(export.rejected, "rejected_records")
+        types = export.types.select(F.lit(source).alias("source"), "*")
+        found = types if found is None else found.unionByName(types)
+    return found
+
+
 def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue with the new exports taken in; return what changed for each title."""
     movies = read_table(spark, data_dir, "movies")

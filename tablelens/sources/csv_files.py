@@ -1,6 +1,7 @@
-"""Read catalogue CSV export files: a file, a folder or a glob.
+"""Read CSV export files: a file, a folder or a glob.
 
-Files have a header line and follow the dialect of ``csv_lines``. Where every record is one line,
+``read_lines`` numbers the lines of any text files, for the ratings exports and for exports whose
+columns aren't known beforehand. The catalogue's own exports can be read without numbers. Their files have a header line and follow the dialect of ``csv_lines``. Where every record is one line,
 files are read as text and judged by the same rules as stored export lines; large files are split
 across tasks. With ``multi_line`` quoted fields may hold line breaks. Spark's CSV reader then finds
 the records, one task for each file; it is more lenient: it skips any white space after a comma,
@@ -9,9 +10,11 @@ not only spaces, and keeps stray quotes as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.joins import DEFAULT_BROADCAST_LIMIT, attach_lookup
+from tablelens.session import materialize
 from tablelens.sources.catalogue import MOVIES_FIELDS, ddl
 from tablelens.sources.csv_lines import (
     DECIMAL_FIELDS,
@@ -22,10 +25,45 @@ from tablelens.sources.csv_lines import (
     judge_lines,
     not_matching,
 )
+from tablelens.sources.csv_records import join_records
+from tablelens.sources.csv_types import TypedExport, load_typed
+from tablelens.sources.rating_lines import parse_rating_lines
 
 CORRUPT = "_corrupt_record"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` (the full path), ``line_no`` from 1 and ``line`` of every line of text files.
+
+    A large file is read by several tasks. Each numbers its own lines, and one row for each piece of
+    a file gives the lines before it. The lines are written once, as a second reading could cut the
+    files differently.
+    """
+    text = spark.read.text(path)
+    lines = materialize(text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__row"), F.col("value").alias("line")), "lines")
+    pieces = lines.groupBy("file_name", "__start").agg(F.min("__row").alias("__first"), F.count("*").alias("__n"))
+    earlier = Window.partitionBy("file_name").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("__n").over(earlier), F.lit(0))
+    offsets = materialize(pieces.select("file_name", "__start", (before - F.col("__first") + 1).alias("__offset")), "pieces")
+    numbered = attach_lookup(lines, offsets, ["file_name", "__start"], broadcast_limit=DEFAULT_BROADCAST_LIMIT)
+    return numbered.select("file_name", (F.col("__row") + F.col("__offset")).alias("line_no"), "line")
+
+
+def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed ratings rows plus ``reason`` (NULL for accepted rows) and the raw ``line``, from files
+    whose column order may differ."""
+    return parse_rating_lines(read_lines(spark, path))
+
+
+def read_typed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> TypedExport:
+    """Any CSV files with headers, each column with the type that all its values allow. With
+    ``multi_line`` quoted fields may hold line breaks."""
+    lines = read_lines(spark, path)
+    return load_typed(join_records(lines) if multi_line else lines)
+
+
 def read_catalogue_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Typed catalogue rows plus ``reason`` (NULL for accepted rows) and the raw ``record`` of
     rejected ones. Folder partitions such as ``file_name=...`` become columns."""

@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from tablelens.operators.joins import DEFAULT_BROADCAST_LIMIT, attach_lookup
+from tablelens.session import materialize
 from tablelens.sources.catalogue import MOVIES_FIELDS
 
 # Field texts read as missing values after unquoting.
@@ -37,7 +40,6 @@ WHOLE_NUMBER = r'^[+-]?[0-9]+\z'
 DECIMAL_NUMBER = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z'
 
 
-
 def unquote(tok: Column) -> Column:
     inner = F.regexp_replace(F.substring(tok, 2, F.length(tok) - 2), '""', '"')
     text = F.when(tok.startswith('"'), inner).otherwise(tok)
@@ -57,6 +59,25 @@ def line_tokens(line: Column) -> Column:
     return F.when(line.rlike(_LINE), F.concat(F.array(first), later))
 
 
+def is_blank(line: Column) -> Column:
+    return line.rlike(r"^ *\z")
+
+
+def split_with_headers(lines: DataFrame) -> DataFrame:
+    """Every data line (``file_name``, ``line_no``, ``line``) with its unquoted ``fields`` and those of
+    its file's line 1, the ``header``; NULL where quotes are misplaced or line 1 is missing.
+
+    The headers, one row for each file, are written and measured first: small ones are broadcast, so
+    that lines stay where they are and a large file isn't one key's worth of rows in one task.
+    """
+    fields = F.transform(line_tokens(F.col("line")), unquote)
+    headers = materialize(lines.where(F.col("line_no") == 1).select("file_name", fields.alias("header"))
+                          .dropDuplicates(["file_name"]), "headers")
+    data = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line")))
+    return attach_lookup(data.select("file_name", "line_no", "line", fields.alias("fields")), headers, ["file_name"],
+                         broadcast_limit=DEFAULT_BROADCAST_LIMIT)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge every data line: columns file_name, line_no, line, reason (NULL when accepted)
     and the 22 typed catalogue fields (NULL when rejected). Header and blank lines are dropped."""
@@ -69,7 +90,7 @@ def judge_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
     The work is split into projections (tokens, unquoted fields, verdict, typed fields) so
     each stays small enough for whole-stage code generation.
     """
-    data = lines.where(~F.col("line").rlike(r"^ *\z"))
+    data = lines.where(~is_blank(F.col("line")))
     staged = data.select(*keys, "line", F.col("line").rlike(_LINE).alias("__ok"),
                          line_tokens(F.col("line")).alias("__tok"))
     names = [name for name, _ in MOVIES_FIELDS]

@@ -13,9 +13,8 @@ from tablelens.sources.catalogue import RATINGS_FIELDS
 from tablelens.sources.csv_lines import (
     DECIMAL_NUMBER,
     WHOLE_NUMBER,
-    line_tokens,
     not_matching,
-    unquote,
+    split_with_headers,
 )
 
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
@@ -34,11 +33,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     lines rejected. Blank lines are dropped.
     """
     names = [name for name, _ in RATINGS_FIELDS]
-    fields = F.transform(line_tokens(F.col("line")), unquote)
-    headers = (lines.where(F.col("line_no") == 1).select("file_name", fields.alias("__header"))
-               .where(F.sort_array("__header") == F.lit(sorted(names))).dropDuplicates(["file_name"]))
-    data = lines.where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^ *\z"))
-    split = data.select("file_name", "line_no", "line", fields.alias("__fields")).join(headers, "file_name", "left")
+    split = split_with_headers(lines)
+    header = F.when(F.sort_array("header") == F.lit(sorted(names)), F.col("header"))
+    split = split.select("file_name", "line_no", "line", F.col("fields").alias("__fields"), header.alias("__header"))
     place = {n: F.array_position("__header", F.lit(n)).cast("int") - 1 for n in names}
     named = split.select("file_name", "line_no", "line", F.col("__header").isNull().alias("__unknown"),
                          F.size("__fields").alias("__n"), F.col("__fields").isNull().alias("__broken"),
