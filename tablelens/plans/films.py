@@ -42,6 +42,7 @@ DERIVED_COLUMNS = ["n_country", "first_country", "n_language", "first_language",
                    "first_genre", "decade", "round_vote", "month", "duration_rounded"]
 FILM_COLUMNS = MOVIE_COLUMNS + RATING_COLUMNS[1:] + DERIVED_COLUMNS
 # Extra columns the stage keeps for the imputation audits.
+VOTE_COLUMNS = ["production_company", "country", "language"]
 AUDIT_COLUMNS = ["country_before", "language_before"]
 MODEL_COLUMNS = ["year", "month", "duration", "director", "production_company", "avg_vote"]
 
@@ -92,18 +93,19 @@ def impute_country_language(joined_stripped: DataFrame) -> DataFrame:
     return impute_mode(by_company, "language", ["country"], keep_original="language_before")
 
 
-def imputation_modes(catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
-    """Written tables of each company's modal country and each filled country's modal language.
+def imputation_votes(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How many film rows have each company, country and language before any imputation.
 
     Every film row has a vote. As only three of its columns matter, catalogue rows vote with the
     number of rating rows of their title and are reduced to distinct triples at once.
     """
-    n_ratings = catalogue.ratings.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("n"))
-    triple = ["production_company", "country", "language"]
-    narrow = catalogue.movies.select(
-        "imdb_title_id", *[strip_whitespace(F.col(c)).alias(c) for c in triple])
-    votes = materialize(narrow.join(n_ratings, "imdb_title_id").groupBy(*triple).agg(
-        F.sum("n").alias("n_films")), "imputation_votes")
+    n_ratings = ratings.groupBy("imdb_title_id").agg(F.count(F.lit(1)).alias("n"))
+    narrow = movies.select("imdb_title_id", *[strip_whitespace(F.col(c)).alias(c) for c in VOTE_COLUMNS])
+    return narrow.join(n_ratings, "imdb_title_id").groupBy(*VOTE_COLUMNS).agg(F.sum("n").alias("n_films"))
+
+
+def modes_of_votes(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Written tables of each company's modal country and each filled country's modal language."""
     countries = materialize(group_mode(votes, ["production_company"], "country", weight="n_films"),
                             "country_modes")
     filled = fill_from_modes(votes, "country", ["production_company"], countries)
@@ -112,12 +114,17 @@ def imputation_modes(catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
     return countries, languages
 
 
-def build_film_stage(catalogue: Catalogue, staged: bool = False) -> DataFrame:
+def imputation_modes(catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
+    return modes_of_votes(materialize(imputation_votes(catalogue.movies, catalogue.ratings), "imputation_votes"))
+
+
+def build_film_stage(catalogue: Catalogue, modes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The cleaned film table plus the audit columns.
 
-    By default one lazy plan. ``staged`` is the plan for large inputs: both mode tables are built
-    from narrow rows, written and measured before they are joined on, so that small ones are
-    broadcast and the film rows are never re-shuffled by company or country.
+    By default one lazy plan. With ``modes``, the written tables of ``imputation_modes``, it is the plan
+    for large inputs: the tables are measured before they are joined on, so that small ones are
+    broadcast and the film rows are never re-shuffled by company or country. The modes may then come
+    from more films than the catalogue holds.
     """
     text_cols = [name for name, kind in MOVIES_FIELDS if kind == "string" and name != "imdb_title_id"]
     movies = catalogue.movies.select(
@@ -137,8 +144,8 @@ def build_film_stage(catalogue: Catalogue, staged: bool = False) -> DataFrame:
                 & ratings["__r_raw_id"].startswith(fixed["__raw_id"]))
     joined = fixed.join(ratings, (fixed["imdb_title_id"] == ratings["__r_id"]) & same_raw, "inner")
     joined = joined.select(*MOVIE_COLUMNS, *RATING_COLUMNS[1:])
-    if staged:
-        countries, languages = imputation_modes(catalogue)
+    if modes:
+        countries, languages = modes
         filled = fill_from_modes(joined, "country", ["production_company"], countries,
                                  "country_before", DEFAULT_BROADCAST_LIMIT)
         filled = fill_from_modes(filled, "language", ["country"], languages,
@@ -167,7 +174,7 @@ def film_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     with _stage_lock:
         if key not in _stages:
             catalogue = Catalogue.read(spark, data_dir)
-            _stages[key] = materialize(build_film_stage(catalogue, staged=True), "films")
+            _stages[key] = materialize(build_film_stage(catalogue, imputation_modes(catalogue)), "films")
         return _stages[key]
 
 

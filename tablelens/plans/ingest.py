@@ -7,15 +7,17 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.plans.films import credit_fill, release_fields, strip_text_columns
+from tablelens.plans.film_update import create_film_store, update_films
+from tablelens.plans.films import credit_fill, film_stage, release_fields, strip_text_columns
 from tablelens.plans.model import ELASTIC_NET, fit_rating_model, load_rating_model, score_rows
-from tablelens.plans.refresh import latest_exports, refreshed_catalogue, title_changes
-from tablelens.session import materialize
-from tablelens.sources.catalogue import read_table
+from tablelens.plans.refresh import latest_exports, title_changes
+from tablelens.session import materialize, work_path
+from tablelens.sources.catalogue import RATING_COLUMNS, Catalogue, read_table
 from tablelens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from tablelens.sources.csv_records import join_records
 from tablelens.sources.csv_types import load_typed
 from tablelens.sources.rating_lines import parse_rating_lines
+from tablelens.sources.title_store import TitleStore
 
 _lock = threading.Lock()
 _parsed: dict[tuple[str, str], DataFrame] = {}
@@ -69,12 +71,34 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
-def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the catalogue with the new exports taken in; return what changed for each title."""
-    movies = read_table(spark, data_dir, "movies")
+def catalogue_refresh(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Take the new exports into the stored catalogue; return what changed for each title.
+
+    ``store_path`` names the catalogue's ``TitleStore``: a new one starts from the given catalogue, a
+    later call goes on from what the last one stored. Only exported titles are written. Without a path
+    the store lies in the checkpoint folder.
+    """
+    store = TitleStore(spark, store_path or work_path(spark, "refreshed_catalogue"))
+    if store.version < 0:
+        store.commit({"movies": (read_table(spark, data_dir, "movies"), None)})
     exported = materialize(latest_exports(multiline_csv_ingest(spark, data_dir)), "latest_exports")
-    materialize(refreshed_catalogue(movies, exported), "refreshed_catalogue")
-    return title_changes(movies, exported)
+    changes = materialize(title_changes(store.read("movies"), exported), "title_changes")
+    store.commit({"movies": (exported, exported)})
+    return changes
+
+
+def film_table_update(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Bring the stored film table up to date with the new catalogue and ratings exports; return the
+    new rows of every film that changed, through imputation too.
+
+    ``store_path`` names the ``TitleStore`` of the film table and its sources, as for ``catalogue_refresh``.
+    """
+    store = TitleStore(spark, store_path or work_path(spark, "film_store"))
+    catalogue = Catalogue.read(spark, data_dir)
+    if store.version < 0:
+        create_film_store(store, catalogue, film_stage(spark, data_dir))
+    return update_films(store, latest_exports(multiline_csv_ingest(spark, data_dir)),
+                        latest_exports(ratings_csv_ingest(spark, data_dir), RATING_COLUMNS), catalogue.title_fixes)
 
 
 def clean_new_titles(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tablelens.operators.impute import group_mode, group_modes
 from tablelens.operators.joins import attach_lookup, join_coverage as coverage
 from tablelens.operators.profile import null_counts, table_profile as profile
 from tablelens.plans import analyses as A
+from tablelens.plans import cast as C
 from tablelens.plans import model as M
 from tablelens.plans.films import (
     MODEL_COLUMNS,
@@ -370,3 +371,8 @@ def gross_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that arrived after later-stamped ones, with their delay."""
     return A.late_rating_rows(read_table(spark, data_dir, "rating_arrivals"))
+
+
+def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shared films separate every actor from the most-cast actor."""
+    return C.costar_distance(read_table(spark, data_dir, "movies"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tablelens.functions.text import strip_whitespace
 from tablelens.sources.catalogue import MOVIE_COLUMNS, MOVIES_FIELDS
 
 
-def latest_exports(records: DataFrame) -> DataFrame:
-    """One catalogue row per exported title: its last record by file name, then line number."""
-    values = F.max_by(F.struct(*MOVIE_COLUMNS[1:]), F.struct("file_name", "line_no"))
+def latest_exports(records: DataFrame, columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
+    """One row per exported title, its last record by file name, then line number. ``columns`` are the
+    title id and the values, by default those of the catalogue."""
+    values = F.max_by(F.struct(*columns[1:]), F.struct("file_name", "line_no"))
     return (records.where(F.col("imdb_title_id").isNotNull()).groupBy("imdb_title_id")
             .agg(values.alias("__values")).select("imdb_title_id", "__values.*"))
 

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tablelens.plans import jobs
-from tablelens.plans.films import build_film_stage
+from tablelens.plans.films import build_film_stage, imputation_modes
 from tablelens.sources.catalogue import Catalogue
 
 
@@ -21,7 +21,7 @@ def test_staged_build_equals_lazy_build(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     cat = Catalogue.read(spark, data_dir)
     lazy = build_film_stage(cat)
-    staged = build_film_stage(cat, staged=True)
+    staged = build_film_stage(cat, imputation_modes(cat))
     assert lazy.exceptAll(staged).count() == 0 and staged.exceptAll(lazy).count() == 0
 
 
@@ -29,7 +29,8 @@ def test_staged_film_plan_shuffles_by_title_only(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(build_film_stage(Catalogue.read(spark, sf001), staged=True))
+        cat = Catalogue.read(spark, sf001)
+        plan = _plan(build_film_stage(cat, imputation_modes(cat)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
