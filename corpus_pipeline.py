@@ -2,6 +2,9 @@
 
 ``run(spark, data_dir)`` reads ``documents`` and returns the final sample. Between stages the
 documents are written as Parquet under the session's checkpoint folder.
+
+Rows that share a ``doc_id`` are one document and stay or go together. Missing and empty texts are kept
+by the stages that look for something in a text. Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -27,8 +30,13 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that others hold too; ``n_chars`` follows the text."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """The documents without the lines that others hold too; ``n_chars`` follows the text.
+
+    A document that held nothing but such lines goes: each of them stays in another document.
+    """
+    cleaned = drop_shared_lines(docs)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
