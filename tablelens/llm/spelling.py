@@ -30,9 +30,9 @@ WORDS_PER_PASS = 8_000_000
 # Words whose edits one task generates.
 WORDS_PER_TASK = 20_000
 # Distinct words that a task counts before it hands them on.
-COUNTED_TOGETHER = 300_000
+COUNTED_TOGETHER = 100_000
 # Edits that are tested in one NumPy call.
-_CELLS = 1_000_000
+_CELLS = 250_000
 _RUN = re.compile("[a-zÀ-ÿ]+")
 _LETTER, _PLACE, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _SHIFT, _SIX, _LOW = np.uint64(32), np.uint64(6), np.uint64(63)
