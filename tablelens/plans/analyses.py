@@ -34,6 +34,8 @@ from tablelens.session import materialize
 
 RATING_SCALE = 1
 MINUTES_SCALE = 0
+# Sums and interpolated values of such amounts still fit into DECIMAL(38).
+GROSS_DIGITS = 24
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -114,15 +116,16 @@ def top_films_by_decade(films: DataFrame, k: int = 20) -> DataFrame:
 def gross_by_rating(films: DataFrame) -> DataFrame:
     """Worldwide box office in dollars per rounded rating: mean and box-plot statistics.
 
-    Other currencies and texts that aren't an amount count as films without a gross.
+    Other currencies and texts that aren't an amount count as films without a gross, and so do
+    amounts of more than ``GROSS_DIGITS`` digits.
     """
     digits = F.regexp_extract("worlwide_gross_income", r"^\$ *([0-9]+)\z", 1)
-    rows = films.select("round_vote", F.when(digits != "", digits).cast("decimal(18,0)").alias("gross"))
+    rows = films.select("round_vote", F.when(digits != "", digits).try_cast(f"decimal({GROSS_DIGITS},0)").alias("gross"))
     means = rows.groupBy("round_vote").agg(
         F.count(F.lit(1)).alias("n_films"), F.count("gross").alias("n_gross"),
         (F.sum("gross").cast("double") / F.nullif(F.count("gross"), F.lit(0))).alias("mean_gross"))
     # Amounts hardly repeat, so the ranking is spread over tasks.
-    boxes = box_stats(rows, "gross", ["round_vote"], 0, spread=True).drop("n")
+    boxes = box_stats(rows, "gross", ["round_vote"], 0, spread=True, digits=GROSS_DIGITS).drop("n")
     return means.join(boxes, "round_vote", "left").select(
         "round_vote", "n_films", "n_gross", "mean_gross", "q1", "median", "q3", "whisker_lo", "whisker_hi",
         F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers"))
