@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from tablelens.functions.numbers import exact_mean, round_ratio_half_even
+from tablelens.operators.column_summary import describe_columns
 from tablelens.operators.correlation import correlation_matrix
 from tablelens.operators.profile import null_counts
 from tablelens.operators.ranking import (
@@ -290,18 +291,10 @@ def model_input_null_counts(films: DataFrame, columns: Sequence[str]) -> DataFra
 
 
 def catalogue_summary(joined: DataFrame, scale: int = 3) -> DataFrame:
-    """Eight statistics of every numeric column of the joined, uncleaned table, rounded to
-    1 place. The columns are stacked into (column_name, value) rows so that one exact
-    summary grouped by column name covers them all; a column with no values gets n = 0."""
-    cols = numeric_columns(joined)
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DECIMAL(18,{scale}))" for c in cols)
-    long = joined.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, value)")
-    # Vote counts have as many distinct values as rows, so the ranking is spread over tasks.
-    stats = exact_describe(long, "value", ["column_name"], scale, places=1, spread=True)
-    names = joined.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(stats, "column_name", "left")
-    return out.select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                      *[F.col(c) for c in ["mean", "std", "min", "q25", "median", "q75", "max"]])
+    """Eight statistics of every numeric column of the joined, uncleaned table, rounded to 1 place; a
+    column with no values gets n = 0. The numeric columns of the join are written once."""
+    columns = numeric_columns(joined)
+    return describe_columns(materialize(joined.select(*columns), "numeric_columns"), columns, scale, places=1)
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:
