@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -50,27 +51,34 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("", {})
         self.open = [self.root]
+        # Places of the open blocks, and how often each tag is open, spare a search at every tag.
+        self.blocks, self.counts = [0], Counter()
+
+    def _close_from(self, place: int) -> None:
+        self.counts.subtract(x.tag for x in self.open[place:])
+        del self.open[place:]
+        while self.blocks[-1] >= place:
+            self.blocks.pop()
 
     def handle_starttag(self, tag, attrs):
-        if tag not in INLINE and any(x.tag == "p" for x in self.open):
-            inside = next(k for k in reversed(range(len(self.open))) if self.open[k].tag == "p")
-            if all(x.tag in INLINE for x in self.open[inside + 1:]):
-                del self.open[inside:]  # a block ends an open paragraph
+        if tag not in INLINE and self.open[self.blocks[-1]].tag == "p":
+            self._close_from(self.blocks[-1])  # a block ends an open paragraph
         if tag in ENDED_BY.get(self.open[-1].tag, ()):
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
+            if tag not in INLINE:
+                self.blocks.append(len(self.open))
+            self.counts[tag] += 1
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
+        if self.counts[tag] > 0:
+            self._close_from(next(k for k in reversed(range(len(self.open))) if self.open[k].tag == tag))
 
     def handle_data(self, data):
         self.open[-1].children.append(data)

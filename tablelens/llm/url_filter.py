@@ -29,15 +29,14 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
-def candidate_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
+def candidate_keys(host: Column, path: Column, label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:
     """Every rule text that could cover the URL: host suffixes joined to path prefixes.
 
-    Only prefixes as long as some rule's path can match, so the number of keys for each URL is
-    labels of the host times distinct path lengths of the rules.
+    Only suffixes of as many labels and prefixes as long as some rule has can match, so the number of
+    keys for each URL depends on the rules alone, however long its host is.
     """
-    labels = F.split(host, r"\.", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    dots = F.length(host) - F.length(F.replace(host, F.lit("."), F.lit("")))
+    suffixes = F.array_compact(F.array(*[F.when(dots >= n - 1, F.substring_index(host, ".", -n)) for n in label_counts]))
     lengths = F.filter(F.array(*[F.lit(n) for n in path_lengths]), lambda n: n <= F.length(path))
     return F.flatten(F.transform(suffixes, lambda s: F.transform(
         lengths, lambda n: F.concat(s, F.substring(path, F.lit(1), n)))))
@@ -111,11 +110,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
     """
     spark = pages.sparkSession
     lengths = sorted({len(rule) - rule.index("/") for rule, _ in rules})
+    labels = sorted({rule[:rule.index("/")].count(".") + 1 for rule, _ in rules})
     judged = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     hosts = judged.select("host", F.substring("path", 1, max(lengths)).alias("path")).distinct()
-    universe = hosts.select(F.explode(candidate_keys(F.col("host"), F.col("path"), lengths)).alias("key")).distinct()
+    universe = hosts.select(F.explode(candidate_keys(F.col("host"), F.col("path"), labels, lengths)).alias("key")).distinct()
     universe = materialize(universe, "url-keys")
-    keys = candidate_keys(F.col("host"), F.col("path"), lengths)
+    keys = candidate_keys(F.col("host"), F.col("path"), labels, lengths)
     found = {}
     for verdict in ("block", "allow"):
         listed = spark.createDataFrame([(rule,) for rule, v in rules if v == verdict], "key string")

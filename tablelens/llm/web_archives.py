@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.session import work_path
+from tablelens.session import materialize, work_path
 
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.jsonl"
 # Payloads shorter than this are always stored, however often they repeat.
@@ -159,13 +159,15 @@ def stored_members(source, size: int) -> dict[str, tuple[int, int]]:
 def with_first_holder(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Add ``refers_to``: the largest page_id with the same payload, null where that is the row's own.
 
-    Repeats are counted on digests alone, and only payloads that do repeat are joined back.
+    Repeats are counted on digests alone, and only payloads that do repeat are joined back. Their list
+    is written first, so Spark can split the pages of a payload that very many of them share.
     """
     digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     keyed = pages.withColumn("__digest", digest)
     long_enough = F.octet_length(F.coalesce("html", F.lit(""))) >= min_bytes
     holders = (keyed.where(long_enough).groupBy("__digest")
                .agg(F.max("page_id").alias("__holder"), F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n"))
+    holders = materialize(holders, "payload-holders")
     own = F.col("page_id").eqNullSafe(F.col("__holder"))
     return (keyed.join(holders, "__digest", "left")
             .withColumn("refers_to", F.when(~own, F.col("__holder"))).drop("__digest", "__holder"))
@@ -216,7 +218,7 @@ RECORD = "page_id bigint, url string, record_type string, payload_bytes bigint,
 
 
 def read_archives(archives: DataFrame, records_per_task: int = 2000) -> DataFrame:
-    """All records of the packaged archives listed in ``archives`` (columns ``archive`` and ``folder``).
+    """All records of the packaged archives listed in ``archives``, as ``write_archives`` returns it.
 
     A first pass reads only directories and indexes and lists the records' places in runs; then each
     task reads its runs by range. Nothing is unpacked to disk. The payload of a revisit is null.
@@ -246,7 +248,9 @@ def read_archives(archives: DataFrame, records_per_task: int = 2000) -> DataFram
 
     runs = archives.select("archive", "folder").mapInPandas(
         places, "archive string, folder string, offsets array<bigint>, lengths array<bigint>")
-    return runs.repartition("archive", F.get("offsets", F.lit(0))).mapInPandas(records, RECORD)
+    # The runs are few small rows; without a number Spark would merge them into one task.
+    tasks = archives.agg(F.sum(F.ceil(F.col("n_records") / records_per_task))).first()[0] or 1
+    return runs.repartition(int(tasks), "archive", F.get("offsets", F.lit(0))).mapInPandas(records, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zipfile
 
 import duckdb
@@ -238,3 +239,16 @@ def test_a_rare_value_stays_whole_and_thins_no_others(spark):
     assert {-1, -2} <= set(out.doc_id) and out.n_tokens.sum() > 0.75 * 60004
     # Evened out by the power 0.9, a quarter of the text becomes 27.1% of the sample.
     assert abs(out[out.lang == "de"].n_tokens.sum() / out.n_tokens.sum() - 0.271) < 0.03
+
+
+@pytest.mark.parametrize("html", ["<div>" * 200_000 + "end", "<p>" + "<b>" * 150_000 + "end", "<div>" * 60_000 + "</span>" * 60_000 + "end"])
+def test_a_page_of_open_tags_takes_seconds(html):
+    started = time.monotonic()
+    page_text.parse(html)
+    assert time.monotonic() - started < 20
+
+
+def test_a_host_of_very_many_labels(spark):
+    host = "a." * 300_000 + "example.net"
+    pages = spark.createDataFrame([(1, f"http://{host}/en/x"), (2, f"http://{host}/de/x")], "page_id int, url string")
+    assert {(r.page_id, r.rule) for r in url_filter.judge_urls(pages).collect()} == {(1, "example.net/en/"), (2, "net/")}
