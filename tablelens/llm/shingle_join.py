@@ -25,6 +25,8 @@ BANDS, ROWS = 50, 4
 LEAF = 16
 # Documents of a cell that one task compares with as many others; larger cells are cut.
 CHUNK = 2000
+# Documents that one tree holds when each looks for its nearest earlier one.
+FAMILY = 500
 # Ids that are sent to all tasks to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 _FACTORS = (np.random.default_rng(1).integers(0, 2 ** 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))
@@ -93,8 +95,9 @@ class CountTree:
         """Whether so many shared shingles are enough for two sets of these sizes."""
         return (100 + SIMILARITY) * overlap >= SIMILARITY * (size + other)
 
-    def search(self, points: np.ndarray, sizes: np.ndarray, queries: np.ndarray, query_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of ``queries`` and of ``points``, pair by pair, that may link."""
+    def search(self, points: np.ndarray, sizes: np.ndarray, queries: np.ndarray,
+               query_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of ``queries`` and of ``points``, pair by pair, that may link, and the most they can share."""
         waiting = [(self, np.arange(len(queries)))]
         while waiting:
             node, near = waiting.pop()
@@ -105,39 +108,86 @@ class CountTree:
                 continue
             overlap = np.minimum(queries[near][:, None], points[node.rows]).sum(2)
             hits, rows = np.nonzero(self.may_link(overlap, query_sizes[near][:, None], sizes[node.rows]))
-            yield near[hits], node.rows[rows]
+            yield near[hits], node.rows[rows], overlap[hits, rows]
 
 
-def _search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of documents of one cell, in different components, whose counts allow a link.
-
-    Rows come sorted by cell and by the two chunks (``i``, ``j``) that are to be compared.
-    """
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each key's rows, whole; rows come sorted by ``keys``."""
     rest: pd.DataFrame | None = None
     for batch in itertools.chain(batches, [None]):
         rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         if rows is None or rows.empty:
             continue
-        keys = rows[["cell", "i", "j"]].to_numpy()
-        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))
-        whole = len(rows) if batch is None else starts[-1]  # the last group may go on in the next batch
-        rest = rows.iloc[whole:]
-        if whole == 0:
-            continue
-        counts, n = np.stack(rows["counts"][:whole]), rows["n"].to_numpy(np.int64)
-        ids, components, chunk = (rows[c].to_numpy() for c in ("doc_id", "component", "chunk"))
-        pairs = [np.empty((0, 2), np.int64)]
-        for start, end in itertools.pairwise([*starts[starts < whole], whole]):
-            _, i, j = keys[start]
-            left, right = (np.flatnonzero(chunk[start:end] == x) + start for x in (i, j))
+        values = rows[keys].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(1), [batch is None]]))
+        if len(starts) > 1:  # the last group may go on in the next batch
+            whole = rows.iloc[:starts[-1]]
+            columns = {name: np.stack(whole[name]) if name == "counts" else whole[name].to_numpy() for name in whole}
+            for start, end in itertools.pairwise(starts):
+                yield {name: column[start:end] for name, column in columns.items()}
+        rest = rows.iloc[starts[-1]:]
+
+
+def _id_pairs(found: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
+    """Rows of two ids as pairs, the larger one first, in batches."""
+    held, size = [], 0
+    for pairs in itertools.chain(found, [None]):
+        if pairs is not None:
+            held.append(pairs)
+            size += len(pairs)
+        if size > 100_000 or size and pairs is None:
+            both = np.concatenate(held)
+            yield pd.DataFrame({"a": both.max(1), "b": both.min(1)}).drop_duplicates()
+            held, size = [], 0
+
+
+def _nearest_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each document of a family the one with a smaller id whose counts allow the most overlap."""
+    def found() -> Iterator[np.ndarray]:
+        for rows in _groups(batches, ["low", "chunk"]):
+            counts, n, ids = rows["counts"], rows["n"].astype(np.int64), rows["doc_id"]
+            near = [np.stack(x, 1) for x in CountTree(counts, n).search(counts, n, counts, n)]
+            a, b, overlap = np.concatenate(near).T
+            earlier = ids[b] < ids[a]
+            a, b, overlap = a[earlier], b[earlier], overlap[earlier]
+            order = np.lexsort((ids[b], -overlap / (n[a] + n[b] - overlap), a))
+            best = order[np.unique(a[order], return_index=True)[1]]
+            yield np.stack([ids[a[best]], ids[b[best]]], 1)
+
+    return _id_pairs(found())
+
+
+def _search_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of documents of one cell, in different components, whose counts allow a link.
+
+    Rows come sorted by cell and by the two chunks (``i``, ``j``) that are to be compared.
+    """
+    def found() -> Iterator[np.ndarray]:
+        for rows in _groups(batches, ["cell", "i", "j"]):
+            left, right = (np.flatnonzero(rows["chunk"] == rows[x][0]) for x in ("i", "j"))
             if not len(left) or not len(right):
                 continue
-            tree = CountTree(counts[left], n[left])
-            for a, b in tree.search(counts[left], n[left], counts[right], n[right]):
+            counts, n, ids, components = rows["counts"], rows["n"].astype(np.int64), rows["doc_id"], rows["component"]
+            for a, b, _ in CountTree(counts[left], n[left]).search(counts[left], n[left], counts[right], n[right]):
                 a, b = right[a], left[b]
-                differ = components[a] != components[b]
-                pairs.append(np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])], 1)[differ])
-        yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
+                yield np.stack([ids[a], ids[b]], 1)[components[a] != components[b]]
+
+    return _id_pairs(found())
+
+
+def nearest_pairs(cells: DataFrame, points: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each document in ``cells`` and its nearest earlier ones, by ``points``.
+
+    A family is a document and all for which it is the smallest id (``low``) of a cell. Each family's
+    points form trees, with that document in every one of them, so near copies hang together in as many
+    pairs as there are documents. Pairs whose counts rule out a link don't come up.
+    """
+    members = cells.where("doc_id > low").select("doc_id", "low").distinct()
+    families = members.groupBy("low").agg(F.ceil(F.count(F.lit(1)) / FAMILY).cast("int").alias("chunks"))
+    placed = members.join(families, "low").select("doc_id", "low", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int").alias("chunk"))
+    heads = families.select(F.col("low").alias("doc_id"), "low", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    return (placed.unionByName(heads).join(points, "doc_id").repartition("low", "chunk").sortWithinPartitions("low", "chunk")
+            .mapInPandas(_nearest_earlier, "a bigint, b bigint").distinct())
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -174,10 +224,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts; rows without one are listed with what they link to, if anything.
 
     Equal shingle sets are one node from the start. Documents meet in cells of equal least hashes, so
-    only likely pairs ever do. First each is compared with the smallest id of its cells, which joins
-    most of a group of near copies in as many comparisons as it has members. Then an R-tree of count
-    vectors finds, in each cell that still holds several components, the pairs between them that may
-    link, and whole texts decide. Large cells are cut into chunks that are compared two by two.
+    only likely pairs ever do. R-trees of count vectors find the pairs among them that may link, and whole
+    texts decide. First each document looks for its nearest earlier one, which joins most of a group of
+    near copies in as many comparisons as it has members. Then the trees find, in each cell that still
+    holds several components, all pairs between them. Large cells are cut into chunks that are compared
+    two by two.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows = materialize(sketch(docs), "sketches")
@@ -187,7 +238,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     cells = first.select("doc_id", F.explode("cells").alias("cell"))
     several = cells.groupBy("cell").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = materialize(cells.join(several.select("cell", "low"), "cell").distinct(), "cells")
-    links = materialize(_verified(shared.where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct(), docs), "links")
+    points = first.select("doc_id", "n", "counts")
+    links = materialize(_verified(nearest_pairs(shared, points), docs), "links")
     components = materialize(connected_components(links), "components")
 
     placed = (shared.drop("low").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -197,7 +249,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
     spread = (placed.join(mixed, "cell").withColumn("chunk", chunk)
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .join(first.select("doc_id", "n", "counts"), "doc_id")
+              .join(points, "doc_id")
               .select("cell", "doc_id", "component", "n", "counts", "chunk",
                       F.least("chunk", "with").alias("i"), F.greatest("chunk", "with").alias("j")))
     late = (spread.repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")

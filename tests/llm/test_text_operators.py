@@ -100,12 +100,23 @@ def test_count_tree_misses_no_pair():
     rng = np.random.default_rng(5)
     points = rng.poisson(2, (80, 16)).astype(np.int32)
     sizes = points.sum(1).astype(np.int64)
-    found = {(a, b) for x, y in shingle_join.CountTree(points, sizes).search(points, sizes, points, sizes)
+    found = {(a, b) for x, y, _ in shingle_join.CountTree(points, sizes).search(points, sizes, points, sizes)
              for a, b in zip(x.tolist(), y.tolist(), strict=True)}
     assert found == {(a, b) for a in range(80) for b in range(80)
                      if 175 * np.minimum(points[a], points[b]).sum() >= 75 * (sizes[a] + sizes[b])}
 
 
+def test_trees_link_near_copies_and_refuse_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "FAMILY", 20)  # several trees for the family of copies
+    passage = _text(90, 100)
+    copies = [(k, f"{_text(1, 200)} {_text(100 + k, 8)}") for k in range(50)]
+    others = [(k, f"{passage} {_text(100 + k, 100)}") for k in range(50, 100)]
+    points = shingle_join.sketch(spark.createDataFrame(copies + others, DOCS))
+    cells = points.selectExpr("doc_id", "1L as low").where("doc_id > 0").unionByName(points.selectExpr("doc_id", "0L as low"))
+    found = {(r.a, r.b) for r in shingle_join.nearest_pairs(cells, points.select("doc_id", "n", "counts")).collect()}
+    assert {a for a, _ in found} == set(range(1, 50)) and all(b < a for a, b in found)
+
+
 def test_tiles_cover_reordered_passages(spark):
     item = _text(9, 40)
     words = item.split()
