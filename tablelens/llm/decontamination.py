@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterator
@@ -32,35 +33,53 @@ def words_of(text: str | None) -> np.ndarray:
 def tile(item: np.ndarray, doc: np.ndarray, least: int = TILE_WORDS) -> list[tuple[int, int, int]]:
     """Greedy string tiling: matches (start in item, start in doc, words) that don't overlap.
 
-    The longest match between unmarked words is marked first, then the next. For a search length,
-    Karp-Rabin hashes of all unmarked runs find the equal ones; a hit is confirmed word by word and
-    extended. The length starts at the longest possible and halves until ``least``.
+    The longest match between unmarked words is marked first, then the next; what others leave of a
+    match counts as a shorter one. For a search length, Karp-Rabin hashes of all unmarked runs find the
+    equal ones. The length starts at the longest possible and halves until ``least``.
     """
     free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
     tiles: list[tuple[int, int, int]] = []
-    length = max(least, len(item))
-    while True:
-        matches = []
-        open_item, open_doc = (_open_starts(free, length) for free in (free_item, free_doc))
-        if len(open_item) and len(open_doc):
-            starts: dict[int, list[int]] = {}
-            for start, run in zip(open_item.tolist(), windows(item, length)[open_item].tolist(), strict=True):
-                starts.setdefault(run, []).append(start)
-            hashed = windows(doc, length)[open_doc]
-            hits = np.flatnonzero(np.isin(hashed, np.fromiter(starts, np.uint64, len(starts))))
-            for at, run in zip(open_doc[hits].tolist(), hashed[hits].tolist(), strict=True):
-                for start in starts[run]:
-                    n = _equal_words(item, doc, free_item, free_doc, start, at)
-                    if n >= length:
-                        matches.append((-n, start, at))
-        for n, start, at in sorted(matches):
-            if free_item[start:start - n].all() and free_doc[at:at - n].all():
+    length = 2 * max(least, len(item))
+    while length > least and free_item.any():
+        length = max(least, length // 2)
+        matches = [(-n, start, at) for start, at in _match_starts(item, doc, free_item, free_doc, length)
+                   if (n := _equal_words(item, doc, free_item, free_doc, start, at)) >= length]
+        heapq.heapify(matches)
+        while matches:
+            n, start, at = heapq.heappop(matches)
+            free = free_item[start:start - n] & free_doc[at:at - n]
+            if free.all():
                 free_item[start:start - n] = free_doc[at:at - n] = False
                 tiles.append((start, at, -n))
-        if not matches:
-            if length == least:
-                return tiles
-            length = max(least, length // 2)
+            elif free.any():
+                borders = np.flatnonzero(np.diff(np.concatenate([[0], free, [0]]))).tolist()
+                for left, right in zip(borders[::2], borders[1::2], strict=True):
+                    if right - left >= length:
+                        heapq.heappush(matches, (left - right, start + left, at + left))
+    return tiles
+
+
+def _match_starts(item, doc, free_item, free_doc, length: int) -> Iterator[tuple[int, int]]:
+    """Where in both texts equal unmarked runs of at least ``length`` words begin.
+
+    Runs inside a longer one aren't listed, so texts that repeat a word give few.
+    """
+    open_item, open_doc = (_open_starts(free, length) for free in (free_item, free_doc))
+    if not len(open_item) or not len(open_doc):
+        return
+    runs, hashed = windows(item, length)[open_item], windows(doc, length)[open_doc]
+    order = np.argsort(runs, kind="stable")
+    runs, open_item = runs[order], open_item[order]
+    hits = np.flatnonzero(np.isin(hashed, runs))
+    step = max(1, 1_000_000 // len(runs))  # bounds the pairs held at a time
+    for k in range(0, len(hits), step):
+        part = hits[k:k + step]
+        first, last = (np.searchsorted(runs, hashed[part], side) for side in ("left", "right"))
+        n = last - first
+        at = np.repeat(open_doc[part], n)
+        start = open_item[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)]
+        inner = (start > 0) & (at > 0) & (item[start - 1] == doc[at - 1]) & free_item[start - 1] & free_doc[at - 1]
+        yield from zip(start[~inner].tolist(), at[~inner].tolist(), strict=True)
 
 
 def _open_starts(free: np.ndarray, length: int) -> np.ndarray:
