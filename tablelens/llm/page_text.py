@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 OUTSIDE = frozenset("script style noscript template head nav footer aside form button select option textarea input "
                     "iframe object svg canvas dialog menu audio video".split())
 MAIN = frozenset(("article", "main"))
+# Elements that sites use to put menus and notices into an article.
+BOXES = frozenset(("div", "section", "ul"))
 # Words of a class or id that mark menus, adverts, notices, reader comments and the like.
 OUTSIDE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsored sponsor promo promotion cookie cookies consent "
                           "notice notices alert popup modal overlay newsletter subscribe signup login nav navbar navigation menu "
@@ -119,6 +123,11 @@ def _is_outside(element: Element, in_main: bool) -> bool:
     return (element.attributes.get("role") or "").lower() in OUTSIDE_ROLES or not OUTSIDE_NAMES.isdisjoint(_NAME.findall(names))
 
 
+def _key(element: Element, in_main: bool) -> bytes:
+    """What stands for the element in a site's template; its place matters, too."""
+    return b"main" + element.digest if in_main else element.digest
+
+
 def _walk(root: Element, templates: frozenset[bytes], main_only: bool) -> Iterator[str]:
     """Text pieces in page order, with a line break at each border of a block."""
     waiting: list = [(root, False)]
@@ -128,7 +137,7 @@ def _walk(root: Element, templates: frozenset[bytes], main_only: bool) -> Iterat
             if in_main or not main_only:
                 yield item
             continue
-        if _is_outside(item, in_main) or (not in_main and not item.has_main and item.digest in templates):
+        if _is_outside(item, in_main) or (not item.has_main and _key(item, in_main) in templates):
             continue
         in_main = in_main or item.tag in MAIN
         border = [] if item.tag in INLINE else [("\n", in_main)]
@@ -139,17 +148,24 @@ def _walk(root: Element, templates: frozenset[bytes], main_only: bool) -> Iterat
 
 
 def has_main_text(root: Element) -> bool:
-    """Whether an ``article`` or ``main`` element holds text, so that templates don't matter."""
+    """Whether an ``article`` or ``main`` element holds text, so that what stands around it doesn't matter."""
     return any(not x.isspace() for x in _walk(root, frozenset(), True) if x)
 
 
+def _blocks(root: Element, templates: frozenset[bytes], main_only: bool) -> str:
+    blocks = (" ".join(x.split()) for x in "".join(_walk(root, templates, main_only)).split("\n"))
+    return "\n".join(x for x in blocks if x)
+
+
 def main_text(root: Element, templates: frozenset[bytes] = frozenset()) -> str:
-    """Blocks of the article, one on each line, with single spaces inside."""
-    for main_only in (True, False):
-        blocks = (" ".join(x.split()) for x in "".join(_walk(root, templates, main_only)).split("\n"))
-        if text := "\n".join(x for x in blocks if x):
-            return text
-    return ""
+    """Blocks of the article, one on each line, with single spaces inside.
+
+    An article that would lose half of its text to the template stays whole.
+    """
+    if whole := _blocks(root, frozenset(), True):
+        cut = _blocks(root, templates, True) if templates else whole
+        return cut if 2 * len(cut) > len(whole) else whole
+    return _blocks(root, templates, False)
 
 
 def subtrees(root: Element) -> set[bytes]:
@@ -167,36 +183,85 @@ def subtrees(root: Element) -> set[bytes]:
     return found
 
 
+def boxes(root: Element) -> dict[bytes, int]:
+    """Boxes with less than half of an article's text, each with a hash of the longest text beside it.
+
+    Copies of an article have the same text beside a box, articles that only share the box don't.
+    """
+    found, waiting = {}, [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag in MAIN:
+            found |= _boxes_in(element)
+        else:
+            waiting.extend(x for x in element.children if isinstance(x, Element) and x.has_main)
+    return found
+
+
+def _boxes_in(main: Element) -> dict[bytes, int]:
+    texts, spans, waiting = [], [], [main]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, str):
+            texts.append(" ".join(item.split()))
+        elif isinstance(item, tuple):
+            spans.append((*item, len(texts)))
+        else:
+            if item.tag in BOXES and not item.has_main and item.n_chars and 2 * item.n_chars < main.n_chars:
+                waiting.append((item, len(texts)))  # comes up again after all it holds
+            waiting.extend(reversed(item.children))
+    if not spans:
+        return {}
+
+    def longer(x: str, y: str) -> str:
+        return y if len(y) > len(x) else x
+
+    before = list(itertools.accumulate(texts, longer, initial=""))
+    after = list(itertools.accumulate(reversed(texts), longer, initial=""))[::-1]
+    return {_key(box, True): xxhash.xxh3_64_intdigest(longer(before[start], after[end]).encode("utf-8", "surrogatepass")) >> 1
+            for box, start, end in spans}
+
+
 def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each ``__host`` and ``__page`` without article text the ``templates``: digests of its element
-    subtrees that at least ``min_pages`` pages of the host hold."""
-    @F.pandas_udf("digests array<binary>, has_main boolean")
+    """For each ``__host`` and ``__page`` the ``templates``: keys of its element subtrees that at least
+    ``min_pages`` different pages of the host hold.
+
+    Subtrees around an article are only listed for pages whose text they can change.
+    """
+    @F.pandas_udf("keys array<binary>, beside array<bigint>, has_main boolean")
     def parts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(list(subtrees(root)), has_main_text(root)) for root in map(parse, batch)]
-            yield pd.DataFrame(found, columns=["digests", "has_main"])
+            found = []
+            for root in map(parse, batch):
+                around, inside = list(subtrees(root)), boxes(root)
+                found.append(([*around, *inside], [None] * len(around) + list(inside.values()), has_main_text(root)))
+            yield pd.DataFrame(found, columns=["keys", "beside", "has_main"])
 
     held = materialize(
         pages.select("__host", "__page", parts("html").alias("parts"))
-        .select("__host", F.when(~F.col("parts.has_main"), F.col("__page")).alias("__page"), F.explode("parts.digests").alias("digest")),
+        .select("__host", "__page", "parts.has_main", F.explode(F.arrays_zip("parts.keys", "parts.beside")).alias("part"))
+        .select("__host", F.when(~F.col("has_main") | F.col("part.beside").isNotNull(), F.col("__page")).alias("__page"),
+                F.col("part.keys").alias("key"), F.coalesce("part.beside", F.xxhash64("__page")).alias("beside")),
         "page-subtrees")
-    shared = held.groupBy("__host", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).drop("n")
+    shared = (held.select("__host", "key", "beside").distinct().groupBy("__host", "key").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= min_pages).drop("n"))
     # Each page gets only its own subtrees, so no row grows with the size of a host.
-    return (held.where(F.col("__page").isNotNull()).distinct().join(shared, ["__host", "digest"])
-            .groupBy("__host", "__page").agg(F.collect_list("digest").alias("templates")))
+    return (held.where(F.col("__page").isNotNull()).select("__host", "__page", "key").distinct().join(shared, ["__host", "key"])
+            .groupBy("__host", "__page").agg(F.collect_list("key").alias("templates")))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Replace or add ``text``: the article of each page's whole ``html``, from ``url``'s host.
 
     Element subtrees that recur on ``min_pages`` pages of a host are its template and go, as do
-    elements that by their kind, role or name are menus, adverts, forms, comments and so on. What stands in an
-    ``article`` or ``main`` element is never taken for template, since copies of an article and
-    sentences that many articles share are still text; a page without such an element gives the text
-    of all its other blocks. Character references are decoded and white space becomes single blanks.
+    elements that by their kind, role or name are menus, adverts, forms, comments and so on. Inside an
+    ``article`` or ``main`` element only boxes (``BOXES``) can be template, and only if the articles
+    around them differ: copied articles and sentences that many articles share are still text. A page
+    without such an element gives the text of all its other blocks. Character references are decoded
+    and white space becomes single blanks.
 
     A null or empty page, or one without article text, gives an empty text. Pages without a host are
-    a site of their own. Repeated rows count as pages each.
+    a site of their own. Copies of a page count once.
     """
     hosted = pages.withColumns({"__host": host_of(F.col("url")), "__page": F.md5(F.col("html").cast("binary"))})
     templates = materialize(page_templates(hosted, min_pages), "page-templates")

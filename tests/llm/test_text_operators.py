@@ -129,6 +129,36 @@ def test_tiles_cover_reordered_passages(spark):
         assert out == {(1, 7, 1, 1.0), (2, 7, 2, 1.0)}
 
 
+def _covered_words(item, doc, least):
+    """Words that greedy tiling marks, by trying every pair of starts for each tile."""
+    item, doc, covered = list(item), list(doc), 0
+    while True:
+        best = (0, 0, 0)
+        for a, b in itertools.product(range(len(item)), range(len(doc))):
+            n = 0
+            while a + n < len(item) and b + n < len(doc) and item[a + n] == doc[b + n] is not None:
+                n += 1
+            best = max(best, (n, -a, -b))
+        n, a, b = best
+        if n < least:
+            return covered
+        item[-a:n - a] = doc[-b:n - b] = [None] * n
+        covered += n
+
+
+def test_tiles_equal_brute_force():
+    rng = np.random.default_rng(4)
+    for words in (2, 3, 6) * 20:
+        item, doc = (rng.integers(0, words, n).astype(np.uint64) for n in rng.integers(1, 30, 2))
+        assert sum(n for *_, n in decontamination.tile(item, doc, 3)) == _covered_words(item.tolist(), doc.tolist(), 3)
+
+
+def test_tiling_a_long_text_of_one_word_takes_seconds():
+    start = time.monotonic()
+    assert decontamination.tile(np.ones(155, np.uint64), np.ones(200_000, np.uint64)) == [(0, 0, 155)]
+    assert time.monotonic() - start < 30
+
+
 def test_article_without_site_template(spark):
     page = "<body><div><p>Our shop sells lamps.</div>{}<form>Search</form></body>"
     rows = [(k, f"http://a.org/{k}", page.format(f"<section><p>Text &amp; more {_text(k, 20)}<p>two<br>lines {k}</section>")) for k in range(5)]
@@ -153,6 +183,24 @@ def test_template_of_a_few_pages_of_a_large_site(spark):
     assert out == {k: _text(k, 20) for k in range(100)}
 
 
+def test_site_boxes_inside_articles_go_and_copied_articles_stay(spark):
+    box = "<div><p>Read more in our app.</div><ul><li><a href=/a>Lamps</a><li>Chairs</ul>"
+    page = "<body><p>Top {}</p><article><h1>Head {}</h1>{}<div><p>{}</div><p>{}</p></article></body>"
+    rows = [(k, f"http://a.org/{k}", page.format(k, k, box, _text(k, 20), _text(k + 50, 30))) for k in range(4)]
+    copied = "".join(f"<div>{_text(k, 10)}</div>" for k in range(200, 205))
+    rows += [(k, f"http://a.org/{k}", page.format(k, k, copied, _text(8, 9), _text(9, 30))) for k in range(10, 14)]
+    rows += [(k, f"http://b.org/{k}", f"<body><div>{_text(1, 9)}</div><div>{_text(2, 9)}</div><div>{_text(3, 9)}</div>") for k in range(20, 24)]
+
+    def texts(min_pages):
+        pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+        return {r.page_id: r.text for r in page_text.extract_main_text(pages, min_pages).collect()}
+
+    found, untouched = texts(3), texts(1000)
+    assert {k: found[k] for k in range(4)} == {k: f"Head {k}\n{_text(k, 20)}\n{_text(k + 50, 30)}" for k in range(4)}
+    assert "Read more in our app.\nLamps\nChairs" in untouched[0]
+    assert all(found[k] == untouched[k] for k in range(10, 24) if k in found)
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a", "same"), (2, "http://b c", "same"), (3, None, None), (4, "x", "é" * 1000), (None, "y", "same"), (2, "z", "same")]
     written = web_archives.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), scratch)
