@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tablelens.plans import jobs
-from tablelens.plans.films import build_film_stage, imputation_modes
+from tablelens.plans.films import LONG_TEXTS, build_film_stage, film_stage, films_table, imputation_modes, report_films
 from tablelens.sources.catalogue import Catalogue
 
 
@@ -44,3 +44,14 @@ def test_country_lookup_filter_reaches_the_scan(spark, sf001):
     plan = _plan(jobs.country_lookup(spark, sf001))
     assert "EqualTo(first_country,Brazil)" in plan
     assert "ReadSchema: struct<first_country:string>" in plan
+
+
+def test_report_table_is_written_without_long_texts(spark, sf001):
+    data_dir = os.path.join(sf001, ".")  # a path of its own, for which no film table is written yet
+    films = report_films(spark, data_dir)
+    written = spark.read.parquet(films.inputFiles()[0]).columns
+    assert "avg_vote" in written and not set(LONG_TEXTS) & set(written)
+    whole = films_table(spark, sf001).drop(*LONG_TEXTS)
+    assert films.columns == whole.columns
+    assert films.exceptAll(whole).count() == 0 and whole.exceptAll(films).count() == 0
+    assert set(LONG_TEXTS) <= set(film_stage(spark, data_dir).columns)
