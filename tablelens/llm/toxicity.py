@@ -28,7 +28,9 @@ MIN_TOXIC_SHARE = 0.9
 WINDOW = 32
 CLEAN_WINDOWS = 4000
 STEPS = 60
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+# Texts of so many characters together are scored at once, however large a batch is.
+SCORED_CHARACTERS = 1_000_000
 LIMIT = 12.0
 _WORD = re.compile(r"[^\W_]+")
 SPANS = "array<struct<start: int, end: int>>"
@@ -108,6 +110,17 @@ class ToxicTagger:
 
     def strongest(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
         """For each text the log odds of its most toxic token, within ``LIMIT``, and the places of the likely ones."""
+        top, places = np.full(len(texts), -LIMIT), [np.empty(0, np.int64)] * len(texts)
+        # Texts of like length go together, as the work on a group takes a step for each word of its longest.
+        order = sorted(range(len(texts)), key=lambda k: len(texts[k]))
+        group = np.cumsum([len(texts[k]) for k in order]) // SCORED_CHARACTERS
+        for part in np.split(np.array(order, np.int64), np.flatnonzero(np.diff(group)) + 1):
+            top[part], own = self._strongest([texts[k] for k in part])
+            for k, x in zip(part, own, strict=True):
+                places[k] = x
+        return top, places
+
+    def _strongest(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
         found = [[self.token_score(w) for w in _WORD.findall(x)] for x in texts]
         lengths = np.array([len(x) for x in found], dtype=np.int64)
         odds = marginals(np.concatenate([np.empty(0), *map(np.asarray, found)]), lengths, self.moves)

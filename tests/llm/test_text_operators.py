@@ -251,6 +251,18 @@ def test_marginals_equal_enumeration():
     assert np.allclose(odds, [*np.log(total[:, 1] / total[:, 0]), 0.3])
 
 
+def test_large_batches_are_scored_in_groups(monkeypatch):
+    # "vilewort" is a made-up insult.
+    tagger = toxicity.ToxicTagger({"vilewort.": 9.0}, -4.0, np.array([[0.0, -1.0], [0.5, 1.0]]))
+    texts = ["", *(f"{_text(k, 1 + k % 37)} {'vilewort' * (k % 3 == 0)}" for k in range(300)), "vilewort"]
+    whole, sizes, plain = tagger.judge(texts), [], toxicity.marginals
+    monkeypatch.setattr(toxicity, "SCORED_CHARACTERS", 2000)
+    monkeypatch.setattr(toxicity, "marginals", lambda scores, *more: sizes.append(len(scores)) or plain(scores, *more))
+    scores, spans = tagger.judge(texts)
+    assert scores.tolist() == whole[0].tolist() and spans == whole[1]
+    assert max(sizes) <= 2000 and sum(sizes) == sum(len(toxicity._WORD.findall(x)) for x in texts)
+
+
 def test_tagger_finds_held_out_toxic_documents():
     insult = lambda k: f"{_text(k, 30)} vilewort{'abcdef'[k % 6]} {_text(k + 500, 10)}"
     texts, labels = zip(*[(insult(k), 1) if k % 3 == 0 else (_text(k, 40), 0) for k in range(300)], strict=True)
