@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.plans.films import report_films
+from tablelens.plans.films import summary_films
 from tablelens.plans.model import ELASTIC_NET, LABEL, assemble, rating_features, vocabularies
 from tablelens.session import materialize
 
@@ -34,7 +34,7 @@ def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows with their feature vectors, written once for all fits, and their ``fold``. A
     checksum of the title id decides it, so copies of a title are in one fold."""
     vocab = vocabularies(spark, data_dir)
-    assembled = assemble(rating_features(report_films(spark, data_dir), vocab), vocab)
+    assembled = assemble(rating_features(summary_films(spark, data_dir), vocab), vocab)
     fold = F.pmod(F.crc32(F.col("imdb_title_id").cast("binary")), F.lit(FOLDS)).cast("int")
     return materialize(assembled.select("imdb_title_id", LABEL, "features", fold.alias("fold")), "fold_rows")
 

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tablelens.plans import jobs
-from tablelens.plans.films import LONG_TEXTS, build_film_stage, film_stage, films_table, imputation_modes, report_films
+from tablelens.plans.films import LONG_TEXTS, build_film_stage, film_stage, films_table, imputation_modes, report_films, summary_films
 from tablelens.sources.catalogue import Catalogue
 
 
@@ -55,3 +55,11 @@ def test_report_table_is_written_without_long_texts(spark, sf001):
     assert films.columns == whole.columns
     assert films.exceptAll(whole).count() == 0 and whole.exceptAll(films).count() == 0
     assert set(LONG_TEXTS) <= set(film_stage(spark, data_dir).columns)
+
+
+def test_summaries_do_not_store_rating_columns(spark, sf001):
+    data_dir = os.path.join(sf001, "..", "sf0.01")  # a path of its own, for which no film table is written yet
+    films = summary_films(spark, data_dir)
+    assert not {"title", "weighted_average_vote", "votes_10"} & set(spark.read.parquet(films.inputFiles()[0]).columns)
+    whole = films_table(spark, sf001).select([c for c in films.columns if not c.endswith("_before")])
+    assert films.select(whole.columns).exceptAll(whole).count() == 0 and films.count() == whole.count()
