@@ -57,9 +57,11 @@ def test_report_table_is_written_without_long_texts(spark, sf001):
     assert set(LONG_TEXTS) <= set(film_stage(spark, data_dir).columns)
 
 
-def test_summaries_do_not_store_rating_columns(spark, sf001):
+def test_summaries_neither_sort_nor_store_rating_columns(spark, sf001):
     data_dir = os.path.join(sf001, "..", "sf0.01")  # a path of its own, for which no film table is written yet
     films = summary_films(spark, data_dir)
     assert not {"title", "weighted_average_vote", "votes_10"} & set(spark.read.parquet(films.inputFiles()[0]).columns)
     whole = films_table(spark, sf001).select([c for c in films.columns if not c.endswith("_before")])
     assert films.select(whole.columns).exceptAll(whole).count() == 0 and films.count() == whole.count()
+    cat = Catalogue.read(spark, sf001)
+    assert "SortMergeJoin" not in _plan(build_film_stage(cat, imputation_modes(cat)))
