@@ -5,29 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators.elastic_net import SparseLinearModel, fit_folds
 from tablelens.plans.films import summary_films
 from tablelens.plans.model import ELASTIC_NET, LABEL, assemble, rating_features, vocabularies
 from tablelens.session import materialize
 
 PENALTIES = [0.01, 0.03, 0.1, 0.3]
 FOLDS = 5
-# Enough for errors to six digits.
-TOLERANCE = 1e-7
-MOST_ITERATIONS = 1000
 
 
-def fit_fold(rows: DataFrame, fold: int, penalty: float):
+def fit_fold(rows: DataFrame, fold: int, penalty: float) -> SparseLinearModel:
     """The elastic-net model with this penalty, fitted on the rows of all other folds."""
-    fit = LinearRegression(labelCol=LABEL, regParam=penalty, elasticNetParam=ELASTIC_NET["elastic_net_param"],
-                           standardization=ELASTIC_NET["standardization"], tol=TOLERANCE, maxIter=MOST_ITERATIONS)
-    model = fit.fit(rows.where(F.col("fold") != fold))
-    if model.summary.totalIterations >= MOST_ITERATIONS:
-        raise RuntimeError(f"the fit with penalty {penalty} hadn't converged after {MOST_ITERATIONS} iterations")
-    return model
+    return fit_folds(rows, LABEL, [(penalty, fold)], ELASTIC_NET["elastic_net_param"])[0]
 
 
 def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +36,7 @@ def cross_validate(rows: DataFrame, penalties: Sequence[float] = PENALTIES, para
 
     For each penalty, every fold's rows are predicted by a model fitted on the other folds. The errors
     of all rows are pooled. ``r2`` is NULL where all labels are equal; of equal errors the smallest
-    penalty is best. Up to ``parallel`` fits run side by side over the same cached rows.
+    penalty is best. All models are fitted from one reading of the rows; up to ``parallel`` predict side by side.
     """
     spark = rows.sparkSession
     rows = rows.cache()
@@ -52,13 +44,16 @@ def cross_validate(rows: DataFrame, penalties: Sequence[float] = PENALTIES, para
     if len(folds) < 2:
         raise ValueError("cross-validation needs rows in two folds at least")
 
-    def squared_error(task: tuple[float, int]) -> tuple[float, float]:
-        penalty, fold = task
-        predicted = fit_fold(rows, fold, penalty).transform(rows.where(F.col("fold") == fold))
+    fits = [(p, f) for p in penalties for f in folds]
+    models = fit_folds(rows, LABEL, fits, ELASTIC_NET["elastic_net_param"])
+
+    def squared_error(task: tuple[tuple[float, int], SparseLinearModel]) -> tuple[float, float]:
+        (penalty, fold), model = task
+        predicted = model.transform(rows.where(F.col("fold") == fold))
         return penalty, predicted.agg(F.sum(F.pow(F.col(LABEL) - F.col("prediction"), 2))).first()[0]
 
     with ThreadPoolExecutor(parallel) as pool:
-        errors = list(pool.map(squared_error, [(p, f) for p in penalties for f in folds]))
+        errors = list(pool.map(squared_error, zip(fits, models, strict=True)))
     # Ratings have one decimal, so their spread is exact.
     label = F.col(LABEL).cast("decimal(18,1)")
     n, total, squares = rows.agg(F.count("*"), F.sum(label), F.sum(label * label)).first()
