@@ -23,13 +23,18 @@ _lock = threading.Lock()
 _parsed: dict[tuple[str, str], DataFrame] = {}
 
 
+def written_export(parsed: DataFrame, name: str) -> DataFrame:
+    """Judged lines, written. The text of a line is kept where it was rejected; accepted ones have their fields."""
+    return materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), name)
+
+
 def parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line judged once and written; accepted rows and rejects both read it."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _lock:
         if key not in _parsed:
             lines = read_table(spark, data_dir, "movie_csv_lines")
-            _parsed[key] = materialize(parse_lines(lines), "csv_ingest")
+            _parsed[key] = written_export(parse_lines(lines), "csv_ingest")
         return _parsed[key]
 
 
@@ -55,7 +60,7 @@ def multiline_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalogue rows of exports whose quoted fields hold line breaks; rejected records are
     written beside them with the reason."""
     records = join_records(read_table(spark, data_dir, "movie_export_lines"))
-    return accepted_rows(materialize(parse_lines(records), "multiline_ingest"))
+    return accepted_rows(written_export(parse_lines(records), "multiline_ingest"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.indexing import dense_positions
 from tablelens.plans.ingest import catalogue_csv_ingest, multiline_csv_ingest
-from tablelens.plans.films import credit_fill, strip_text_columns
+from tablelens.plans.films import category_films, credit_fill, strip_text_columns
 from tablelens.plans.model import company_text, vocabularies
 from tablelens.session import materialize, work_path
 from tablelens.sources.title_store import TitleStore
@@ -58,7 +58,7 @@ def vocabulary_update(spark: SparkSession, data_dir: str, store_path: str | None
     """
     store = TitleStore(spark, store_path or work_path(spark, TABLE))
     if store.version < 0:
-        vocab = vocabularies(spark, data_dir)
+        vocab = vocabularies(spark, data_dir, category_films)
         parts = [v.select(F.lit(f).alias("field"), F.col(f).alias("name"), "idx", F.lit(0).cast("bigint").alias("version"))
                  for f, v in zip(FIELDS, (vocab.director, vocab.company), strict=True)]
         store.commit({TABLE: (parts[0].unionByName(parts[1]), None)})

@@ -11,8 +11,10 @@ import pytest
 from tablelens.operators.stats import exact_describe
 from tablelens.plans.analyses import gross_by_rating
 from tablelens.plans.drift import MEASURES, add_summaries, rating_drift, trailing_windows
+from tablelens.plans.ingest import written_export
 from tablelens.plans.vocabulary import new_names, vocabulary_update
 from tablelens.sources.catalogue import read_table
+from tablelens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from tablelens.sources.title_store import TitleStore
 
 
@@ -64,6 +66,16 @@ def test_vocabulary_has_no_gaps_and_grows_once(spark, sf001, scratch):
     assert sorted(map(tuple, vocabulary_update(spark, sf001, path).collect())) == sorted(rows)
 
 
+def test_written_exports_hold_a_text_once(spark):
+    # Made-up lines: one is accepted, one lacks its fields.
+    good = ",".join(["tt1", "T", "T", "2000", "2000", "Drama", "90"] + ["x"] * 7 + ["6.5", "10"] + [""] * 6)
+    lines = spark.createDataFrame([("f", 2, good), ("f", 3, "tt2,T")], "file_name string, line_no bigint, line string")
+    written = written_export(parse_lines(lines), "export")
+    assert [(r.line_no, r.line) for r in written.orderBy("line_no").collect()] == [(2, None), (3, "tt2,T")]
+    assert accepted_rows(written).first().imdb_title_id == "tt1"
+    assert rejected_lines(written).first().line == "tt2,T"
+
+
 def test_long_amounts_and_fine_decimals(spark):
     films = spark.createDataFrame([(6, "$ 1" + "0" * 20), (6, "$ 5"), (6, "$ " + "9" * 40), (6, "EUR 7")],
                                   "round_vote bigint, worlwide_gross_income string")
