@@ -38,12 +38,14 @@ def _pair_moments(k: int, shifts: np.ndarray):
             s = xz.T @ p              # s[a, b]: sum of column a over rows where a and b present
             ss = (xz * xz).T @ p
             sxy = xz.T @ xz
-            lo = np.empty((k, k))
-            hi = np.empty((k, k))
-            for b in range(k):
-                rows = present & present[:, [b]]
-                lo[:, b] = np.where(rows, x, np.inf).min(axis=0)
-                hi[:, b] = np.where(rows, x, -np.inf).max(axis=0)
+            low, high = np.where(present, x, np.inf), np.where(present, x, -np.inf)
+            # Beside a column without missing values, the others keep the bounds of all their rows.
+            lo = np.repeat(low.min(axis=0)[:, None], k, axis=1)
+            hi = np.repeat(high.max(axis=0)[:, None], k, axis=1)
+            for b in np.flatnonzero(~present.all(axis=0)):
+                rows = present[:, b]
+                lo[:, b] = low[rows].min(axis=0, initial=np.inf)
+                hi[:, b] = high[rows].max(axis=0, initial=-np.inf)
             yield pd.DataFrame({
                 "i": iu.astype("int32"), "j": ju.astype("int32"),
                 "n": n[iu, ju].astype("int64"),
@@ -79,10 +81,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     r = F.when((F.col("n") >= 2) & ~constant & (cxx > 0) & (cyy > 0),
                F.when(F.col("i") == F.col("j"), F.lit(1.0))
                .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw))))
-    upper = sums.select("i", "j", F.col("n").cast("bigint").alias("n"), r.alias("r"))
-    lower = upper.where(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "n", "r")
-    full = upper.unionByName(lower)
+    # Both orders come from one row: a union of the two would compute the moments of all rows twice.
+    orders = F.array_distinct(F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    full = sums.select(F.col("n").cast("bigint").alias("n"), r.alias("r"), F.inline(orders))
     # Every ordered pair gets a row; pairs never present together have n = 0.
     grid = df.sparkSession.createDataFrame(
         [(i, j) for i in range(k) for j in range(k)], "i int, j int")

@@ -9,7 +9,7 @@ import statistics
 import pytest
 
 from tablelens.operators import column_summary
-from tablelens.operators.column_summary import describe_columns
+from tablelens.operators.column_summary import column_sums, describe_columns, values_at_ranks
 
 NAMES = ["few", "many", "one", "none", "large"]
 
@@ -40,3 +40,15 @@ def test_equals_plain_statistics(spark, monkeypatch, n, accuracy):
             at = p * (len(values) - 1)
             low, high = values[math.floor(at)], values[math.ceil(at)]
             assert quartile == pytest.approx(low + (at - math.floor(at)) * (high - low), abs=0.0501)
+
+
+def test_sums_and_ranks_of_any_whole_numbers(spark):
+    values = [-2 ** 63, 2 ** 63 - 1, -1, 0, 7, 7]
+    table = spark.createDataFrame([(v, v % 10 / 10) for v in values], "x bigint, y double").repartition(2)
+    small = table.where("x between -1 and 7")
+    s = column_sums(small, ["x", "y"], [1, 10])
+    assert [tuple(map(int, s[i][1:])) for i in (0, 1)] == [(4, 13, 99, -1, 7), (4, 23, 179, 0, 9)]
+    s = column_sums(table.where("x < -1"), ["x"], [1])[0]
+    assert (int(s.total), int(s.squares)) == (-2 ** 63, 2 ** 126)
+    found = values_at_ranks(table, {"x": (min(values), max(values))}, {"x": 1}, {"x": set(range(6))})
+    assert found == {("x", k): v for k, v in enumerate(sorted(values))}

@@ -139,6 +139,13 @@ def test_histogram_bins(spark):
     assert equal_width_histogram(empty, "d", bins=3).count() == 0
 
 
+def test_correlation_computes_the_moments_once(spark):
+    matrix = correlation_matrix(spark.createDataFrame([(1.0, 2.0), (2.0, None), (3.0, 5.0)], "x double, y double"), ["x", "y"])
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    assert {(r.col_x, r.col_y): (r.n, r.r) for r in matrix.collect()} == {
+        ("x", "x"): (3, 1.0), ("x", "y"): (2, 1.0), ("y", "x"): (2, 1.0), ("y", "y"): (2, 1.0)}
+
+
 def test_pairwise_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 6.0, 5.0),
                                 (4.0, None, 5.0), (None, 9.0, 5.0)], "x double, y double, c double")
