@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.text import strip_whitespace
 from tablelens.operators.joins import DEFAULT_BROADCAST_LIMIT, attach_lookup
 from tablelens.plans.films import (
+    AUDIT_COLUMNS,
     FILM_COLUMNS,
     VOTE_COLUMNS,
     build_film_stage,
@@ -19,11 +20,22 @@ from tablelens.sources.catalogue import MOVIE_COLUMNS, RATING_COLUMNS, Catalogue
 from tablelens.sources.title_store import KEY, TitleStore
 
 
-def differing_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Keys whose rows differ between two tables with the same columns: in any value (NULL equals NULL)
-    or in how often a row repeats."""
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that differ between two tables with the same columns, in any value (NULL equals NULL) or in how
+    often a row repeats; ``__n`` is how many more of them ``after`` holds."""
     signed = before.withColumn("__n", F.lit(-1)).unionByName(after.withColumn("__n", F.lit(1)))
-    return signed.groupBy(*after.columns).agg(F.sum("__n").alias("__n")).where("__n <> 0").select(key).distinct()
+    return signed.groupBy(*after.columns).agg(F.sum("__n").alias("__n")).where("__n <> 0")
+
+
+def differing_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between two tables with the same columns."""
+    return differing_rows(before, after).select(key).distinct()
+
+
+def changed_titles(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Titles whose rows differ in any column; ``touched`` says whether they do in ``FILM_COLUMNS`` alone."""
+    visible = differing_rows(stored, rebuilt).groupBy(*FILM_COLUMNS).agg(F.sum("__n").alias("__n"))
+    return visible.groupBy(KEY).agg(F.max(F.col("__n") != 0).alias("touched"))
 
 
 def create_film_store(store: TitleStore, catalogue: Catalogue, film_stage: DataFrame) -> None:
@@ -41,12 +53,19 @@ def _of_titles(table: DataFrame, titles: DataFrame, stripped: bool = False) -> D
     return table.join(listed, key == F.col("__id"), "left_semi")
 
 
-def _imputed_anew(films: DataFrame, value: str, by: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Titles whose ``value`` was missing and whose group has another mode now."""
-    changed = materialize(differing_keys(before.select(by, "mode"), after.select(by, "mode"), by), "changed_modes")
-    missing = films.where(F.col(f"{value}_before").isNull()).select(KEY, by)
-    found = attach_lookup(missing, changed.withColumn("__changed", F.lit(True)), [by], broadcast_limit=DEFAULT_BROADCAST_LIMIT)
-    return found.where("__changed").select(KEY)
+def _replaced(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """The stored rows, with the exported titles' new rows in place of their old ones."""
+    return stored.join(exported.select(KEY), KEY, "left_anti").unionByName(exported.select(*stored.columns))
+
+
+def _imputed_anew(films: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Titles whose country or language was missing and whose group has another mode now."""
+    found = films.where("country_before is null or language_before is null").select(
+        KEY, "production_company", "country", *AUDIT_COLUMNS)
+    for value, by, old, new in zip(("country", "language"), ("production_company", "country"), before, after, strict=True):
+        changed = materialize(differing_keys(old.select(by, "mode"), new.select(by, "mode"), by), "changed_modes")
+        found = attach_lookup(found, changed.withColumn(f"__new_{value}", F.lit(True)), [by], broadcast_limit=DEFAULT_BROADCAST_LIMIT)
+    return found.where("(country_before is null and __new_country) or (language_before is null and __new_language)").select(KEY)
 
 
 def update_films(store: TitleStore, exported: DataFrame, ratings: DataFrame, title_fixes: DataFrame) -> DataFrame:
@@ -61,30 +80,23 @@ def update_films(store: TitleStore, exported: DataFrame, ratings: DataFrame, tit
     exported, ratings = materialize(exported, "exported"), materialize(ratings, "exported_ratings")
     old_movies, old_ratings, films = (store.read(t) for t in ("movies", "ratings", "films"))
     named = materialize(exported.select(KEY).union(ratings.select(KEY)).distinct(), "exported_titles")
-    movies = old_movies.join(exported.select(KEY), KEY, "left_anti").unionByName(exported)
-    all_ratings = old_ratings.join(ratings.select(KEY), KEY, "left_anti").unionByName(ratings)
-
-    def votes_of(movies: DataFrame, ratings: DataFrame, sign: int) -> DataFrame:
-        votes = imputation_votes(_of_titles(movies, named), _of_titles(ratings, named))
-        return votes.withColumn("n_films", sign * F.col("n_films"))
-
-    added = materialize(votes_of(old_movies, old_ratings, -1).unionByName(votes_of(movies, all_ratings, 1)), "vote_changes")
+    # The exported titles' old votes and their new ones need the same few stored rows.
+    voters = materialize(_of_titles(old_movies, named).select(KEY, *VOTE_COLUMNS), "exported_voters")
+    rated = materialize(_of_titles(old_ratings, named).select(KEY), "exported_rated")
+    old_votes = imputation_votes(voters, rated).withColumn("n_films", -F.col("n_films"))
+    new_votes = imputation_votes(_replaced(voters, exported), _replaced(rated, ratings))
+    added = materialize(old_votes.unionByName(new_votes), "vote_changes")
     total = lambda votes: votes.groupBy(*VOTE_COLUMNS).agg(F.sum("n_films").alias("n_films")).where("n_films > 0")
     votes = store.read("votes")
     before = modes_of_votes(total(votes))
     after = modes_of_votes(total(votes.unionByName(added)))
-    affected = named.select(strip_whitespace(F.col(KEY)).alias(KEY))
-    for value, by, old, new in (("country", "production_company", before[0], after[0]),
-                                ("language", "country", before[1], after[1])):
-        affected = affected.union(_imputed_anew(films, value, by, old, new))
+    affected = named.select(strip_whitespace(F.col(KEY)).alias(KEY)).union(_imputed_anew(films, before, after))
     affected = materialize(affected.distinct(), "affected_titles")
     rebuilt = materialize(build_film_stage(
-        Catalogue(_of_titles(movies, affected, True), _of_titles(all_ratings, affected, True), title_fixes), after), "rebuilt_films")
-    stored = _of_titles(films, affected)
-    changed = materialize(differing_keys(stored, rebuilt, KEY), "changed_films")
-    # A film may differ only in what it had before imputation; it is stored anew but not reported.
-    touched = materialize(differing_keys(_of_titles(stored, changed).select(*FILM_COLUMNS),
-                                         _of_titles(rebuilt, changed).select(*FILM_COLUMNS), KEY), "touched_films")
+        Catalogue(_of_titles(_replaced(old_movies, exported), affected, True),
+                  _of_titles(_replaced(old_ratings, ratings), affected, True), title_fixes), after), "rebuilt_films")
+    changed = materialize(changed_titles(_of_titles(films, affected), rebuilt), "changed_films")
     store.commit({"movies": (exported, exported), "ratings": (ratings, ratings), "votes": (added, None),
                   "films": (_of_titles(rebuilt, changed), changed)})
-    return _of_titles(rebuilt, touched).select(*FILM_COLUMNS)
+    # A film may differ only in what it had before imputation; it is stored anew but not reported.
+    return _of_titles(rebuilt, changed.where("touched")).select(*FILM_COLUMNS)

@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.plans.film_update import create_film_store, update_films
-from tablelens.plans.films import FILM_COLUMNS, build_film_stage, build_films, imputation_modes
+from tablelens.plans.film_update import changed_titles, create_film_store, update_films
+from tablelens.plans.films import AUDIT_COLUMNS, FILM_COLUMNS, build_film_stage, build_films, imputation_modes
 from tablelens.plans.ingest import catalogue_refresh, film_table_update
 from tablelens.plans.refresh import refreshed_catalogue
 from tablelens.session import materialize
@@ -69,6 +69,46 @@ def test_equals_a_rebuild_after_each_batch(spark, small, scratch):
     assert store.version == len(batches) + 1
 
 
+def test_reads_each_stored_table_at_most_twice(spark, small, scratch, monkeypatch):
+    store = TitleStore(spark, scratch)
+    create_film_store(store, small, build_film_stage(small, imputation_modes(small)))
+    tables = ("movies", "ratings", "films")
+    stored = {t: store.read(t).count() for t in tables}
+    reads = {t: spark.sparkContext.accumulator(0) for t in tables}
+    read = TitleStore.read
+
+    def counted(self, table, version=None):
+        rows = read(self, table, version)
+        if table not in reads:
+            return rows
+
+        def seen(_):
+            reads[table].add(1)
+            return True
+
+        return rows.where(F.udf(seen, "boolean").asNondeterministic()("imdb_title_id"))
+
+    monkeypatch.setattr(TitleStore, "read", counted)
+    exported = materialize(small.movies.dropDuplicates(["imdb_title_id"]).limit(20).withColumn("country", F.lit("Testland")), "exported")
+    assert not update_films(store, exported, small.ratings.where("false"), small.title_fixes).isEmpty()
+    assert {t: reads[t].value <= 2 * stored[t] for t in tables} == dict.fromkeys(tables, True)
+
+
+def test_changed_titles(spark):
+    schema = spark.createDataFrame([], ", ".join(f"{c} string" for c in FILM_COLUMNS + AUDIT_COLUMNS)).schema
+
+    def films(*rows):
+        return spark.createDataFrame([[dict(zip(("imdb_title_id", "title", "country_before"), r)).get(c) for c in schema.names] for r in rows], schema)
+
+    stored = films(("same", None, "x"), ("text", "a", "x"), ("null", "a", "x"), ("repeat", "a", "x"), ("audit", "a", "x"), ("audit", "a", None),
+                   ("swap", "a", "x"), ("swap", "b", None), ("gone", "a", "x"), (None, "a", "x"))
+    rebuilt = films(("same", None, "x"), ("text", "b", "x"), ("null", None, "x"), ("repeat", "a", "x"), ("repeat", "a", "x"), ("audit", "a", "x"),
+                    ("audit", "a", "x"), ("swap", "a", None), ("swap", "b", "x"), ("new", "a", "x"), (None, "b", "x"))
+    assert {tuple(r) for r in changed_titles(stored, rebuilt).collect()} == {
+        ("text", True), ("null", True), ("repeat", True), ("audit", False), ("swap", False), ("gone", True), ("new", True), (None, True)}
+    assert changed_titles(stored, stored).isEmpty() and changed_titles(films(), films()).isEmpty()
+
+
 def test_stored_exports_touch_nothing_twice(spark, sf001, scratch):
     path = os.path.join(scratch, "films")
     assert film_table_update(spark, sf001, path).count() > 0
