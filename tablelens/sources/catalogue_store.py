@@ -3,9 +3,9 @@
 Parquet files cannot be updated row by row, so the table is partitioned by a hash bucket of
 the title id. A correction reads only the buckets that hold corrected titles (the bucket
 filter prunes partitions), applies the fixes there, and overwrites just those partitions
-(dynamic partition overwrite); every other file of the table is left as it is. The corrected
-buckets are written to the checkpoint folder first, because a table cannot be overwritten by a
-job that is still reading it.
+(dynamic partition overwrite); every other file of the table is left as it is. Such a write puts
+its files aside and exchanges them for the old ones when all tasks are done, so the job may read
+the buckets that it overwrites.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators.patches import apply_patches
-from tablelens.session import materialize
 
 BUCKET = "title_bucket"
 # The number of buckets is the outer partition column, so that it is stored with the table.
@@ -58,9 +57,7 @@ def update_titles(spark: SparkSession, path: str, fixes: DataFrame, columns: lis
     if not touched:
         return 0
     affected = stored.where(F.col(BUCKET).isin(touched))
-    corrected = materialize(apply_patches(affected, fixes, "imdb_title_id", columns),
-                            "catalogue_update")
-    (corrected.hint("rebalance", BUCKET)
+    (apply_patches(affected, fixes, "imdb_title_id", columns).hint("rebalance", BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKETS, BUCKET).parquet(path))
     return len(touched)

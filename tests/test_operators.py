@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,6 +242,22 @@ def test_catalogue_store_updates_in_place(spark, scratch):
     assert untouched == sorted(map(tuple, movies.where("imdb_title_id != 'tt00000003'").collect()))
 
 
+def test_catalogue_store_corrects_without_a_copy(spark, scratch):
+    from tablelens.session import checkpoint_root
+    from tablelens.sources.catalogue_store import read_catalogue, update_titles, write_catalogue
+    schema = "imdb_title_id string, year string, date_published string"
+    movies = spark.createDataFrame([("a", None, None), ("a", None, None), ("b", "", "1999"), ("c", "2000", None), (None, "2000", None)], schema)
+    fixes = spark.createDataFrame([("a", "2001", None), ("b", None, "2002"), ("c", None, None)], schema)
+    path = scratch + "/catalogue"
+    write_catalogue(movies, path, buckets=2)
+    intermediate = Path(checkpoint_root(spark).removeprefix("file:")) / "tablelens"
+    before = set(intermediate.glob("*"))
+    assert update_titles(spark, path, fixes, ["date_published", "year"]) > 0
+    assert set(intermediate.glob("*")) == before
+    got = [tuple(r) for r in read_catalogue(spark, path, movies.columns).collect()]
+    assert sorted(got, key=str) == sorted([("a", "2001", None), ("a", "2001", None), ("b", "", "2002"), ("c", "2000", None), (None, "2000", None)], key=str)
+
+
 def test_lookup_broadcast_only_under_limit(spark):
     from tablelens.operators.joins import attach_lookup
     rows = spark.range(1000).select((F.col("id") % 7).cast("string").alias("k"))
