op2_line_dedup: fold only non-ASCII lines with translate

Symptom: Finding shared lines took most of its CPU time for the keys of the lines.
Evidence: translate() goes through a text letter by letter and ran twice for each line, once only to take its length.
Fix: ASCII lines are folded with lower(), which changes the same letters there, and a line's length is taken before folding.
Effect: at 0.6 GB of input CPU 472 -> 353 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2782 -> 1729 s, shuffle 8.65 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 250 -> 239 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -15,8 +15,15 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NO_ID = -(2 ** 63)
 
 
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(_ASCII_SPACE))
+
+
 def _line_key(line: Column) -> Column:
-    return F.translate(F.trim(line, F.lit(_ASCII_SPACE)), _UPPER, _UPPER.lower())
+    # In ASCII text, lower() changes A-Z alone and is many times faster than translate().
+    text = _trimmed(line)
+    return (F.when(F.length(text) == F.octet_length(text), F.lower(text))
+            .otherwise(F.translate(text, _UPPER, _UPPER.lower())))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
@@ -41,7 +48,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
         "__text": F.xxhash64("text")})
     key = _line_key(F.col("line"))
     lines = (source.select("__id", "__text", F.posexplode("__lines").alias("at", "line"))
-             .where(F.length(key) >= min_chars)
+             .where(F.length(_trimmed(F.col("line"))) >= min_chars)
              .select("__id", "__text", "at", F.xxhash64(key).alias("h1"),
                      F.xxhash64(F.lit(1), key).alias("h2")))
     shared = (lines.groupBy("h1", "h2")

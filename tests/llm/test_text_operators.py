@@ -48,6 +48,19 @@ def test_shared_lines_stay_in_the_largest_document(spark):
     assert out == {(1, "a\nb"), (2, ""), (3, f"{line}\n{line}"), (4, ""), (None, "")}
 
 
+def test_line_keys_fold_only_ascii_letters(spark):
+    # The first two lines are the same but for A-Z; each of the others differs from them in one letter.
+    same = ["\u00c9T\u00c9 is a line with accents", "\u00c9t\u00c9 IS A LINE WITH ACCENTS"]
+    others = ["\u00e9t\u00c9 is a line with accents", "\u00c9t\u00c9 is a \u0130ine with accents", "\u00c9t\u00c9 is a line with accent\u017f"]
+    short = "\u00c9" * 19
+    rows = [(i, f"{text}\n{short}\nend {i}") for i, text in enumerate([*same, same[0], *others])]
+    cleaned = line_dedup.drop_shared_lines(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id: r.n_dropped for r in cleaned.collect()} == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0, 5: 0}
+    # A line's length is taken before its letters are folded, which costs far more.
+    filters = [x for x in cleaned._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x and "length(" in x]
+    assert filters and not [x for x in filters if "translate(" in x]
+
+
 def test_bloom_cascade_is_exact_with_tiny_filters(spark):
     universe = spark.range(3000).selectExpr("concat('k', id) as key").cache()
     listed = universe.where("substr(key, -1) = '7'")
